@@ -148,11 +148,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Open a raw table's folder (or file) as a file stream with the declared schema."""
+    """Open a raw table as a file stream with the declared schema.
+
+    ``<table>.parquet`` may be one file or a folder that new files land in; a
+    one-character glob on the name makes the stream source accept either.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(source_dir, name))
+    path = table_path(source_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 class Sources:
