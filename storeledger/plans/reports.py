@@ -186,24 +186,39 @@ def monthly_demand_forecast(spark: SparkSession, sf_dir: str, train_end: int = 2
 
 # --- return propensity -----------------------------------------------------------
 
-def _encode(train: DataFrame, key: str, prior: float, weight: float = 50.0) -> DataFrame:
-    """Smoothed training return rate per ``key`` (target encoding)."""
-    return train.groupBy(key).agg(
-        ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(f"{key}_rate"))
+def price_kind(models_prices: list[str]) -> F.Column:
+    """Which tariff the unit price equals among the model's tariff prices of any
+    priced country: 'regular', 'promo', 'clearance', else 'other' ('none' if NULL)."""
+    price = F.col("unit_price")
+    kind = F.when(price.isNull(), "none")
+    for tariff in facts.TARIFFS:
+        cols = [c for c in models_prices if c.startswith(f"price_{tariff}_")]
+        kind = kind.when(F.coalesce(price.isin(*[F.col(c) for c in cols]), F.lit(False)), tariff)
+    return kind.otherwise("other")
 
 
-def return_features(rows: DataFrame) -> DataFrame:
+PRICE_BAND_WIDTH = 50
+
+
+def return_features(rows: DataFrame, price_columns: list[str]) -> DataFrame:
     price = F.col("unit_price").cast("double")
-    regular = F.col("regular").cast("double")
+    regular = F.col("price_regular_country1").cast("double")
+    kind = price_kind(price_columns)
     return rows.select(
         "*",
+        kind.alias("price_kind"),
+        F.coalesce(F.floor(price / PRICE_BAND_WIDTH), F.lit(-1)).cast("int").alias("price_band"),
         F.log1p(F.coalesce(price, F.lit(0.0))).alias("f_log_price"),
-        F.col("unit_price").isNull().cast("double").alias("f_no_price"),
-        F.coalesce((F.col("unit_price") == F.col("regular")).cast("double"), F.lit(0.0)).alias("f_regular"),
-        F.coalesce((F.col("unit_price") == F.col("promo")).cast("double"), F.lit(0.0)).alias("f_promo"),
-        F.coalesce((F.col("unit_price") == F.col("clearance")).cast("double"), F.lit(0.0)).alias("f_clearance"),
-        F.coalesce(price / regular, F.lit(1.0)).alias("f_price_ratio"),
-        F.datediff(F.to_date("loaded_at"), F.col("date_id")).cast("double").alias("f_lag"))
+        (kind == "regular").cast("double").alias("f_regular"),
+        (kind == "promo").cast("double").alias("f_promo"),
+        (kind == "clearance").cast("double").alias("f_clearance"),
+        F.coalesce(price / regular, F.lit(1.0)).alias("f_price_ratio"))
+
+
+def _encode_on(train: DataFrame, keys: list[str], name: str, prior: float, weight: float = 20.0) -> DataFrame:
+    """Smoothed training return rate per ``keys`` (target encoding)."""
+    return train.groupBy(*keys).agg(
+        ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(name))
 
 
 def return_propensity(sales: DataFrame, calendar: DataFrame, models: DataFrame, code_lists: DataFrame,
@@ -211,28 +226,30 @@ def return_propensity(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     """Probability that a counted sale row is a return, from a logistic model
     trained on rows dated before ``split`` and applied to rows up to ``end``.
 
-    Features: price level, tariff the price matches, price against the
-    regular price, load delay, and smoothed training return rates of the
-    model, family and store (no units).
+    Features (no units): the tariff the unit price matches among the model's
+    prices, the price band, price level and ratio to the regular price, and
+    smoothed training return rates of (tariff, band), model and store.
     """
+    price_columns = [facts.price_column(t, c) for t in facts.TARIFFS for c in facts.PRICED_COUNTRIES]
     rows = (sales.where(F.col("units").isNotNull())
             .join(facts.date_lookup(calendar), "date_id")
             .join(facts.model_lookup(models, code_lists), "model_id")
-            .join(facts.store_lookup(stores, code_lists), "store_id"))
-    prices = analytics.prices_by_country(models).withColumn("country_id", F.col("country_id").cast("string"))
-    rows = rows.join(prices, ["model_id", "country_id"], "left").withColumn(
-        "label", (F.col("units") < 0).cast("double"))
-    rows = return_features(rows)
+            .join(facts.store_lookup(stores, code_lists).select("store_id"), "store_id")
+            .join(models.select("model_id", *price_columns), "model_id")
+            .withColumn("label", (F.col("units") < 0).cast("double")))
+    rows = return_features(rows, price_columns).drop(*price_columns)
     train = rows.where(F.col("date_id") < F.lit(split))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    for key in ("model_id", "family_id", "store_id"):
-        rows = rows.join(_encode(train, key, prior), key, "left").fillna(prior, [f"{key}_rate"])
-    names = ["f_log_price", "f_no_price", "f_regular", "f_promo", "f_clearance", "f_price_ratio", "f_lag",
-             "model_id_rate", "family_id_rate", "store_id_rate"]
+    # Rates of small groups (a model, a store) fitted on the training rows leak
+    # their labels into the model fitted on the same rows; the (tariff, band)
+    # groups are few and large, so their rate is a stable feature.
+    keys = ["price_kind", "price_band"]
+    rows = rows.join(_encode_on(train, keys, "kind_band_rate", prior), keys, "left").fillna(prior, ["kind_band_rate"])
+    names = ["kind_band_rate", "f_log_price", "f_regular", "f_promo", "f_clearance", "f_price_ratio"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)])
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)])
     fitted = pipeline.fit(rows.where(F.col("date_id") < F.lit(split)))
     scored = fitted.transform(rows.where((F.col("date_id") >= F.lit(split)) & (F.col("date_id") <= F.lit(end))))
     out = ["date_id", "store_id", "model_id", "unit_price", vector_to_array("probability")[1].alias("p_return")]

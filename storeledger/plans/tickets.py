@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import analytics, facts, quality
-from storeledger.sources.tables import Sources
+from storeledger.sources.tables import RAW_TABLES, Sources
 from storeledger.sources.warehouse import Warehouse, create_table
 
 _CATALOG_SQL = """
@@ -249,7 +249,6 @@ def column_pattern_search(spark: SparkSession, sf_dir: str, column_pattern: str
                           table_pattern: str | None = "sale") -> DataFrame:
     """Columns of the raw tables whose name contains a pattern, optionally in matching tables."""
     src = Sources(spark, sf_dir)
-    from storeledger.sources.tables import RAW_TABLES
     catalog = quality.column_catalog({name: getattr(src, name) for name in RAW_TABLES})
     return quality.pattern_search(catalog, column_pattern, table_pattern)
 
@@ -257,3 +256,15 @@ def column_pattern_search(spark: SparkSession, sf_dir: str, column_pattern: str
 def frequent_baskets(lines: DataFrame) -> DataFrame:
     return (lines.where(F.col("model_code") != quality.PLACEHOLDER_MODEL)
             .select(*quality.TICKET_KEY, "model_code").distinct())
+
+
+COLUMN_PATTERN_SEARCH_SQL = """
+SELECT upper(table_name) AS table_name, upper(column_name) AS column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      WHEN 'VARCHAR[]' THEN 'array<string>' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('sale_rows', 'calendar_days', 'code_lists', 'model_master', 'store_master', 'pos_ticket_heads',
+                     'pos_ticket_lines', 'item_variants', 'item_names', 'step_calls', 'run_log', 'run_errors')
+  AND upper(column_name) LIKE '%ID%' AND upper(table_name) LIKE '%SALE%'
+"""
