@@ -31,14 +31,14 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 _STEP_LOG_SQL = """
 WITH starts AS (
-  SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY call_no) - 1 AS BIGINT) AS step_no,
+  SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY call_no, called_at, procedure_name NULLS FIRST,
+                                          params NULLS FIRST) - 1 AS BIGINT) AS step_no,
          called_at AS started_at, COALESCE(procedure_name, '-') AS procedure_name, COALESCE(params, '-') AS params
   FROM step_calls WHERE call_kind = 'start'),
 ends AS (
-  SELECT run_id, step_ref, arg_max(called_at, call_no) AS ended_at, arg_max(outcome, call_no) AS outcome,
-         arg_max(n_ok, call_no) AS n_ok, arg_max(n_failed, call_no) AS n_failed,
-         arg_max(n_warnings, call_no) AS n_warnings
-  FROM step_calls WHERE call_kind = 'end' AND step_ref IS NOT NULL GROUP BY run_id, step_ref),
+  SELECT run_id, step_ref, called_at AS ended_at, outcome, n_ok, n_failed, n_warnings FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, step_ref ORDER BY call_no DESC, called_at DESC) AS pick
+    FROM step_calls WHERE call_kind = 'end' AND step_ref IS NOT NULL) WHERE pick = 1),
 steps AS (
   SELECT s.run_id, s.step_no, s.started_at, s.procedure_name, s.params, e.ended_at,
          CASE WHEN e.ended_at IS NOT NULL

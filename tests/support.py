@@ -22,15 +22,14 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 def odd_dir() -> str:
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.isdir(
-        os.path.join(os.environ["TEST_DATA_DIR"], "odd")) else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
 def make_spark() -> SparkSession:
     spark = (SparkSession.builder.master("local[8]").appName("storeledger-tests")
              .config("spark.sql.shuffle.partitions", "8")
              .config("spark.ui.enabled", "false")
-            .config("spark.ui.showConsoleProgress", "false")
+             .config("spark.ui.showConsoleProgress", "false")
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.driver.memory", "8g")
              .getOrCreate())
