@@ -202,9 +202,11 @@ def approx_distinct_tickets(heads: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_distinct_items_per_shop(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct (model, size, colour) per shop and year."""
+    # The hash behind the sketch skips NULL fields of a struct, so (a, NULL, c)
+    # and (a, c, NULL) would collide; the keyed JSON text keeps them apart.
+    item = F.to_json(F.struct("model_code", "size_code", "color_code"))
     return (lines.groupBy("store_no", F.year("op_date").alias("op_year"))
-            .agg(F.approx_count_distinct(F.struct("model_code", "size_code", "color_code"), rsd)
-                 .alias("n_items")))
+            .agg(F.approx_count_distinct(item, rsd).alias("n_items")))
 
 
 def heavy_hitter_models(fact: DataFrame, share: float = 0.01) -> DataFrame:
