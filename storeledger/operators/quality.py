@@ -207,20 +207,28 @@ def sales_grain_counts(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     Like the legacy audit, months join on month number alone, so a sale counts
     once under that month of every year in the calendar
     (``month_join='calendar'`` uses the sale's own month); the fabric must be
-    listed; each listed zone element of the store adds a row. Sale rows are
-    counted per (date, store, model) before any fan-out join.
+    listed; each listed zone element of the store adds a row.
+
+    Sale rows with a calendar date are counted per (month number, store,
+    model) before any fan-out join. Each later join either fans a row out to
+    distinct months or matches one row, so (month, store, model) stays unique
+    and the count is the partial count times the store's zone rows, with no
+    second aggregation.
     """
-    per_key = (sales.groupBy("date_id", "store_id", "model_id").agg(F.count(F.lit(1)).alias("n"))
-               .join(calendar.select("date_id", "month_id"), "date_id"))
+    month_key = F.month("date_id") if month_join != "calendar" else F.col("month_id")
+    per_key = (sales.select("date_id", "store_id", "model_id")
+               .join(calendar.select("date_id", "month_id"), "date_id")
+               .groupBy(month_key.alias("__month"), "store_id", "model_id").agg(F.count(F.lit(1)).alias("n")))
     if month_join != "calendar":
-        months = calendar.select(F.col("month_id").alias("any_year_month"), "month_num").distinct()
-        per_key = (per_key.join(months, F.month("date_id") == F.col("month_num"))
-                   .drop("month_id", "month_num").withColumnRenamed("any_year_month", "month_id"))
+        months = calendar.select("month_id", F.col("month_num").alias("__month")).distinct()
+    else:
+        months = calendar.select("month_id", F.col("month_id").alias("__month")).distinct()
+    per_key = per_key.join(months, "__month")
     mdl = (models.select("model_id", "family_id", "fabric_id")
            .join(codes.families(code_lists).select("family_id"), "family_id")
            .join(codes.fabrics(code_lists).select("fabric_id"), "fabric_id"))
     zones_per_store = zone_bridge(stores, code_lists).groupBy("store_id").agg(F.count(F.lit(1)).alias("z"))
     geo = store_lookup(stores, code_lists).join(zones_per_store, "store_id")
     counted = per_key.join(mdl, "model_id").join(geo, "store_id")
-    return (counted.groupBy(*FACT_KEYS).agg(F.sum(F.col("n") * F.col("z")).cast("bigint").alias("n_rows"))
+    return (counted.select(*FACT_KEYS, (F.col("n") * F.col("z")).cast("bigint").alias("n_rows"))
             .orderBy(F.col("n_rows").desc(), *FACT_KEYS))

@@ -125,7 +125,7 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    # Nullability is not part of the contract with the source; names and types are.
+    # Nullability is not part of what the source promises; names and types are.
     def strip(dt: T.DataType) -> str:
         if isinstance(dt, T.ArrayType):
             return f"array<{strip(dt.elementType)}>"
