@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.expressions import line_revenue, shop_number_sliced, year_month
 from storeledger.operators.facts import (
     PRICED_COUNTRIES,
+    bounded_broadcast,
     TARIFFS,
     date_lookup,
     model_lookup,
@@ -96,9 +97,9 @@ def sales_tariff_mix(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     geo = store_lookup(stores, code_lists).where(
         F.col("country_id").isin(*[str(c) for c in PRICED_COUNTRIES]))
     prices = prices_by_country(models).withColumn("country_id", F.col("country_id").cast("string"))
-    priced = (grain.join(model_lookup(models, code_lists).select("model_id"), "model_id")
-              .join(geo, "store_id")
-              .join(prices, ["model_id", "country_id"], "left"))
+    priced = (grain.join(bounded_broadcast(model_lookup(models, code_lists).select("model_id"), models), "model_id")
+              .join(bounded_broadcast(geo, stores), "store_id")
+              .join(bounded_broadcast(prices, models), ["model_id", "country_id"], "left"))
     price = F.col("unit_price")
     tariff = (F.when(price.isNull(), "unknown").when(price == F.col("regular"), "regular")
               .when(price == F.col("promo"), "promo").when(price == F.col("clearance"), "clearance")
@@ -115,8 +116,8 @@ def returns_by_family(sales: DataFrame, calendar: DataFrame, models: DataFrame,
              .groupBy("month_id", "store_id", "model_id")
              .agg(F.sum(F.when(F.col("units") > 0, F.col("units")).otherwise(0)).alias("sold"),
                   F.sum(F.when(F.col("units") < 0, -F.col("units")).otherwise(0)).alias("returned")))
-    counted = (grain.join(model_lookup(models, code_lists), "model_id")
-               .join(store_lookup(stores, code_lists).select("store_id"), "store_id"))
+    counted = (grain.join(bounded_broadcast(model_lookup(models, code_lists), models), "model_id")
+               .join(bounded_broadcast(store_lookup(stores, code_lists).select("store_id"), stores), "store_id"))
     out = counted.groupBy("month_id", "family_id").agg(
         F.sum("sold").cast("bigint").alias("sold"), F.sum("returned").cast("bigint").alias("returned"))
     return out.withColumn("return_rate", F.when(F.col("sold") != 0,

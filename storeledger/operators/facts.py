@@ -26,6 +26,23 @@ UNKNOWN_FABRIC = "0"
 
 # --- lookups -----------------------------------------------------------------
 
+BROADCAST_ROWS_CONF = "storeledger.broadcastLookupRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(lookup: DataFrame, source: DataFrame) -> DataFrame:
+    """Broadcast ``lookup`` only when the table it is derived from is small enough.
+
+    A lookup has at most as many rows as ``source`` (every join that builds it
+    is on a unique key), and counting a Parquet table reads only file footers.
+    Under the bound (``storeledger.broadcastLookupRows``, default 2 million
+    rows) the lookup is broadcast, so the much larger side is never shuffled
+    for it; over it, Spark plans a sort-merge join as usual.
+    """
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(lookup) if source.count() <= limit else lookup
+
+
 def date_lookup(calendar: DataFrame) -> DataFrame:
     """date_id -> month_id; a date missing from the calendar drops its sale."""
     return calendar.select("date_id", "month_id")
@@ -76,8 +93,8 @@ def sales_fact(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     unlisted or NULL fabric becomes '0'; any other failed lookup drops the row.
     """
     grain = sales_by_month_store_model(sales, calendar)
-    fact = (grain.join(model_lookup(models, code_lists), "model_id")
-            .join(store_lookup(stores, code_lists), "store_id"))
+    fact = (grain.join(bounded_broadcast(model_lookup(models, code_lists), models), "model_id")
+            .join(bounded_broadcast(store_lookup(stores, code_lists), stores), "store_id"))
     return _finish_measures(fact.select(*FACT_KEYS, "units", "revenue"))
 
 

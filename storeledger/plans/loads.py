@@ -27,7 +27,7 @@ class LoadContext:
     @classmethod
     def for_session(cls, spark: SparkSession, run_id: int | None = None, name: str = "warehouse") -> "LoadContext":
         warehouse = Warehouse.from_session(spark, name)
-        return cls(warehouse, StepLogger(spark, warehouse.location("step_calls"), run_id))
+        return cls(warehouse, StepLogger(spark, warehouse.location("load_calls"), run_id))
 
 
 def publish_sync(ctx: LoadContext, table: str, next_state: DataFrame, procedure: str,

@@ -26,7 +26,8 @@ class StepLogger:
     """Logs the steps of one load run to the step_calls table at ``path``.
 
     Passing the ``run_id`` of an earlier run continues it: step and call
-    numbers go on from what the table already holds for that run.
+    numbers go on from what the table already holds for that run. The table
+    is partitioned by run, so a run reads and lists only its own calls.
     """
 
     def __init__(self, spark: SparkSession, path: str, run_id: int | None = None):
@@ -35,10 +36,9 @@ class StepLogger:
         self.run_id = int(run_id) if run_id is not None else int(time.time() * 1000)
         self.next_call = 0
         self.next_step = 0
-        existing = read_if_exists(spark, path)
+        existing = self._run_calls()
         if existing is not None:
-            row = (existing.where(F.col("run_id") == self.run_id)
-                   .agg(F.max("call_no").alias("last"),
+            row = (existing.agg(F.max("call_no").alias("last"),
                         F.count_if(F.col("call_kind") == "start").alias("starts")).first())
             if row["last"] is not None:
                 self.next_call = row["last"] + 1
@@ -50,7 +50,14 @@ class StepLogger:
                outcome, n_ok, n_failed, n_warnings)
         self.next_call += 1
         (self.spark.createDataFrame([row], SCHEMAS["step_calls"])
-         .coalesce(1).write.mode("append").parquet(self.path))
+         .coalesce(1).write.mode("append").partitionBy("run_id").parquet(self.path))
+
+    def _run_calls(self) -> DataFrame | None:
+        run_dir = f"{self.path}/run_id={self.run_id}"
+        calls = read_if_exists(self.spark, run_dir)
+        if calls is None:
+            return None
+        return calls.select(F.lit(self.run_id).cast("bigint").alias("run_id"), *calls.columns)
 
     def start(self, procedure: str | None = None, params: str | None = None) -> int:
         step = self.next_step
@@ -64,5 +71,12 @@ class StepLogger:
                      n_ok=n_ok, n_failed=n_failed, n_warnings=n_warnings)
 
     def calls(self) -> DataFrame:
-        existing = read_if_exists(self.spark, self.path)
-        return existing if existing is not None else self.spark.createDataFrame([], SCHEMAS["step_calls"])
+        """This run's calls."""
+        existing = self._run_calls()
+        if existing is None:
+            return self.spark.createDataFrame([], SCHEMAS["step_calls"])
+        return existing.select(*SCHEMAS["step_calls"].fieldNames())
+
+    def all_calls(self) -> DataFrame | None:
+        """Every run's calls in the table."""
+        return read_if_exists(self.spark, self.path)

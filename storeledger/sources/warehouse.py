@@ -44,7 +44,6 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 _VERSIONS_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("published_at", T.TimestampNTZType()),
 ])
@@ -78,17 +77,20 @@ class Warehouse:
         self.publish(table, path)
         return self.spark.read.parquet(path)
 
+    def _versions(self, table: str) -> str:
+        return f"{self.location('_published')}/table_name={table}"
+
     def publish(self, table: str, path: str) -> None:
+        """Record ``path`` as the current version of ``table`` (one small file per table's index)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (self.spark.createDataFrame([(table, path, now)], _VERSIONS_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.location("_versions")))
+        (self.spark.createDataFrame([(path, now)], _VERSIONS_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self._versions(table)))
 
     def current_path(self, table: str) -> str | None:
-        versions = read_if_exists(self.spark, self.location("_versions"))
+        versions = read_if_exists(self.spark, self._versions(table))
         if versions is None:
             return None
-        row = (versions.where(F.col("table_name") == table)
-               .orderBy(F.col("published_at").desc(), F.col("path").desc()).first())
+        row = versions.orderBy(F.col("published_at").desc(), F.col("path").desc()).first()
         return None if row is None else row["path"]
 
     def current(self, table: str) -> DataFrame | None:
