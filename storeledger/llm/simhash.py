@@ -132,7 +132,10 @@ def similar_documents(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFram
 
 
 def drop_similar(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` that are the least doc_id of their component, of repeated rows one."""
+    """One row of ``docs`` for each component: that of the least doc_id, of rows that repeat it any one.
+
+    A row without a doc_id goes, as it can't stand for others.
+    """
     kept = (similar_documents(docs.where("doc_id is not null"), distance).where("doc_id = component_id")
             .select("doc_id").distinct())
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
