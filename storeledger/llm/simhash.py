@@ -82,8 +82,8 @@ def anchors(prints: Column, reach: int) -> Column:
     return F.array_distinct(F.concat(*(_anchors_of(prints, number, reach) for number in range(len(THIRDS)))))
 
 
-def _near(a: str, b: str, distance: int) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
+def _near(a: Column, b: Column, distance: int) -> Column:
+    return F.bit_count(a.bitwiseXOR(b)) <= distance
 
 
 def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -98,9 +98,9 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     prints = stored(prints.where("print is not null").select("print").distinct(), "fingerprints")
     homes = prints.select("print", F.explode(anchors(F.col("print"), 0)).alias("anchor"))
     least = homes.groupBy("anchor").agg(F.min("print").alias("first"), F.max("print").alias("last"))
+    near = lambda other: (other != F.col("print")) & _near(F.col("print"), other, distance)
     drawn = stored(homes.join(least.where("first != last"), "anchor")
-                   .select("print", F.explode(F.array("first", "last")).alias("other"))
-                   .where(_near("print", "other", distance) & (F.col("print") != F.col("other")))
+                   .select("print", F.explode(F.filter(F.array("first", "last"), near)).alias("other"))
                    .select(F.col("print").alias("a"), F.col("other").alias("b")), "drawn-links")
     groups = connected_components(drawn)
     placed = stored(prints.join(groups, prints["print"] == groups["node"], "left")
@@ -109,7 +109,7 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
                             F.col("component").alias("other_component"))
     visits = placed.select(F.explode(anchors(F.col("print"), 1)).alias("anchor"), "print", "component")
     crossing = (visits.join(at_home, "anchor")
-                .where((F.col("component") != F.col("other_component")) & _near("print", "other", distance))
+                .where((F.col("component") != F.col("other_component")) & _near(F.col("print"), F.col("other"), distance))
                 .select(F.col("component").alias("a"), F.col("other_component").alias("b")).distinct())
     links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(crossing)
     return connected_components(links)
