@@ -34,12 +34,13 @@ def _sketch(line: Column) -> Column:
     words = F.split(line, " ")
 
     def hashed(word: Column, following: Column) -> Column:
-        half = F.shiftrightunsigned(F.xxhash64(word, following), 1)
-        return F.when(F.length(word) + F.length(following) >= LONG_SHINGLE - 1, -half).otherwise(half)
+        # Long shingles have a negative number, which comes first.
+        is_long = F.length(word) + F.length(following) >= LONG_SHINGLE - 1
+        return F.shiftrightunsigned(F.xxhash64(word, following), 1) - F.when(is_long, F.lit((1 << 63) - 1)).otherwise(0)
 
     anywhere = F.transform(F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1)), lambda s: F.xxhash64(s))
     hashes = F.when(F.size(words) >= MIN_WORDS, F.zip_with(words, F.slice(words, 2, 1 << 30), hashed)).otherwise(anywhere)
-    return F.slice(F.array_distinct(F.array_sort(hashes)), 1, SKETCH)
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
 
 
 def _long_lines(docs: DataFrame) -> DataFrame:
