@@ -50,11 +50,19 @@ def _long_lines(docs: DataFrame) -> DataFrame:
             .where(F.length("line") >= MIN_CHARS))
 
 
+def _joined(pairs: DataFrame, shingles: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with how many values of ``column`` their lines have, and how many in common."""
+    sets = shingles.select("id", column)
+    return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+            .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+            .withColumn("all", F.size("of_a") + F.size("of_b") - F.col("common")).select("a", "b", "common", "all"))
+
+
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose lines have the required Jaccard similarity."""
-    both = (pairs.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
-            .withColumn("common", F.size(F.array_intersect("of_a", "of_b"))))
-    return both.where(F.col("common") >= MIN_SIMILARITY * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
+    # An eighth of the shingles rules most pairs out; the bound is three deviations below what similar lines share.
+    likely = _joined(pairs, shingles, "sample").where(F.col("common") + 3 >= (MIN_SIMILARITY - 0.2) * F.col("all"))
+    return _joined(likely.select("a", "b"), shingles, "shingles").where(F.col("common") >= MIN_SIMILARITY * F.col("all")).select("a", "b")
 
 
 def link_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -76,9 +84,9 @@ def link_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
                     .where("least < most"), "line-places")
     alike = lambda a, b: (F.col(a) >= MIN_SIMILARITY * F.col(b) - SHINGLE) & (F.col(b) >= MIN_SIMILARITY * F.col(a) - SHINGLE)
     wanted = shared.select("id").distinct()
-    hashed = F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(_SHINGLES), F.lit(1)), lambda s: F.xxhash64(s)))
-    shingles = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", hashed.alias("shingles")),
-                      "line-shingles")
+    hashed = F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(_SHINGLES), F.lit(1)), lambda s: F.hash(s)))
+    shingles = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", hashed.alias("shingles"))
+                      .withColumn("sample", F.filter("shingles", lambda s: s % 8 == 0)), "line-shingles")
     drawn = _similar(shared.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(), shingles)
     groups = connected_components(drawn)
     placed = (shared.select("id", "chars", "place").join(groups, F.col("id") == F.col("node"), "left")
