@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import logs
 from storeledger.plans.loads import LoadContext
+from storeledger.sources.tables import SCHEMAS
 
 FINISHED = "Fin"
 
@@ -40,7 +41,8 @@ def run_nightly(ctx: LoadContext, steps: list[NightlyStep], only: set[str] | Non
     """Run the steps in order; return (step_no, job, n_rows, outcome) for each step run now.
 
     Jobs already finished in this run are skipped. A failing job is logged
-    with its error and stops the run; later jobs do not start.
+    and its whole error text added to the ``run_errors`` table, then the error
+    is raised again: later jobs do not start and the scheduler sees the failure.
     """
     done = finished_jobs(ctx)
     rows = []
@@ -51,8 +53,10 @@ def run_nightly(ctx: LoadContext, steps: list[NightlyStep], only: set[str] | Non
         try:
             n_rows = step.run(ctx).count()
         except Exception as exc:
-            ctx.logger.end(logged, "Error", n_ok=0, n_failed=1, n_warnings=0, params=str(exc)[:200])
-            break
+            ctx.logger.end(logged, "Error", n_ok=0, n_failed=1, n_warnings=0, params=str(exc))
+            errors = ctx.warehouse.spark.createDataFrame([(ctx.logger.run_id, str(exc))], SCHEMAS["run_errors"])
+            errors.write.mode("append").parquet(ctx.warehouse.location("run_errors"))
+            raise
         ctx.logger.end(logged, FINISHED, n_ok=n_rows, n_failed=0, n_warnings=0)
         rows.append((step_no, step.job, n_rows, FINISHED))
     spark = ctx.warehouse.spark

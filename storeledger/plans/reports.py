@@ -227,15 +227,15 @@ def return_propensity(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     trained on rows dated before ``split`` and applied to rows up to ``end``.
 
     Features (no units): the tariff the unit price matches among the model's
-    prices, the price band, price level and ratio to the regular price, and
-    smoothed training return rates of (tariff, band), model and store.
+    prices, price level and ratio to the regular price, and the smoothed
+    training return rate of (tariff, price band).
     """
     price_columns = [facts.price_column(t, c) for t in facts.TARIFFS for c in facts.PRICED_COUNTRIES]
+    priced = facts.model_lookup(models, code_lists).join(models.select("model_id", *price_columns), "model_id")
     rows = (sales.where(F.col("units").isNotNull())
             .join(facts.date_lookup(calendar), "date_id")
-            .join(facts.model_lookup(models, code_lists), "model_id")
+            .join(priced, "model_id")
             .join(facts.store_lookup(stores, code_lists).select("store_id"), "store_id")
-            .join(models.select("model_id", *price_columns), "model_id")
             .withColumn("label", (F.col("units") < 0).cast("double")))
     rows = return_features(rows, price_columns).drop(*price_columns)
     train = rows.where(F.col("date_id") < F.lit(split))
@@ -251,8 +251,13 @@ def return_propensity(sales: DataFrame, calendar: DataFrame, models: DataFrame,
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)])
     fitted = pipeline.fit(rows.where(F.col("date_id") < F.lit(split)))
-    scored = fitted.transform(rows.where((F.col("date_id") >= F.lit(split)) & (F.col("date_id") <= F.lit(end))))
-    out = ["date_id", "store_id", "model_id", "unit_price", vector_to_array("probability")[1].alias("p_return")]
+    # The model is a weighted sum, so scoring needs its numbers only, not the fitted objects.
+    scaler, logistic = fitted.stages[1], fitted.stages[2]
+    weighted = [F.col(name) * (w / s if s else 0.0)
+                for name, w, s in zip(names, logistic.coefficients.tolist(), scaler.std.tolist(), strict=True)]
+    p_return = 1 / (1 + F.exp(-sum(weighted, F.lit(float(logistic.intercept)))))
+    scored = rows.where((F.col("date_id") >= F.lit(split)) & (F.col("date_id") <= F.lit(end)))
+    out = ["date_id", "store_id", "model_id", "unit_price", p_return.alias("p_return")]
     return scored.select(*out, "label") if with_label else scored.select(*out)
 
 
@@ -281,17 +286,16 @@ def store_mix(fact: DataFrame) -> DataFrame:
 
 
 def segment_stores(fact: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """k-means segments of stores by their family and month sales mix."""
+    """k-means segments (``k`` of at least 2; fewer stores make fewer) by family and month sales mix."""
     mix = store_mix(fact)
-    n = mix.count()
-    k = max(1, min(k, n))
     features = [c for c in mix.columns if c != "store_id"]
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(mix)
-    if k == 1:
-        return assembled.select("store_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(assembled)
-    centers = model.clusterCenters()
-    out = model.transform(assembled)
+    first = assembled.select("features").take(2)
+    if len(first) > 1:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(assembled)
+        centers, out = model.clusterCenters(), model.transform(assembled)
+    else:  # no clustering of fewer than two stores: one that is alone is its own centre
+        centers, out = [r["features"] for r in first], assembled.withColumn("segment", F.lit(0))
     spark = fact.sparkSession
     centre_df = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)],
                                       "segment int, centre array<double>")
@@ -324,7 +328,7 @@ def error_template(text: F.Column) -> F.Column:
     t = F.regexp_replace(t, r"'[^']*'|\"[^\"]*\"", "<value>")
     t = F.regexp_replace(t, r"[0-9]+", "<n>")
     t = F.regexp_replace(t, r"\s+", " ")
-    return F.trim(F.substring(t, 1, 120))
+    return F.trim(t)
 
 
 def error_kinds(run_errors: DataFrame) -> DataFrame:

@@ -52,12 +52,12 @@ LOAD_SALES_FACT_SQL = _LOOKUPS_SQL + "SELECT * FROM fact"
 
 
 def load_sales_fact(spark: SparkSession, sf_dir: str, fact_path: str | None = None,
-                    replace_months: bool = True, ctx: LoadContext | None = None) -> DataFrame:
+                    replace_months: bool = False, ctx: LoadContext | None = None) -> DataFrame:
     """Compute the monthly sales fact, write it partitioned by month and log the step.
 
     With no ``fact_path`` the fact goes to a new location in the warehouse.
-    ``replace_months`` (the default here) makes a rerun swap the months it
-    writes; ``False`` appends as the legacy load did.
+    The rows are appended; with ``replace_months`` they replace the months they
+    belong to, so that a rerun leaves none doubled.
     """
     ctx = ctx or LoadContext.for_session(spark)
     src = Sources(spark, sf_dir)

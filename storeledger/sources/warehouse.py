@@ -110,8 +110,9 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace
 
     Replacing uses dynamic partition overwrite, so a rerun of the same months
     swaps them instead of doubling them, and untouched months stay as they are.
+    Rows are first gathered by partition, so a month is a few files, however many tasks computed it.
     """
-    writer = df.write.partitionBy(*partition_by)
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
