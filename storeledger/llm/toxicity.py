@@ -34,15 +34,12 @@ NEIGHBOURS = 25
 BLOCK = 64
 #: Examples' worth of the common rate of label 1 that is added to each vote.
 PRIOR_WEIGHT = 1.0
-#: A longer word also counts as a term by its first letters, which its inflections and compounds share.
-STEM = 5
 _WORD = re.compile(r"\w+")
 
 
 def terms(text: str | None) -> list[str]:
-    """The words of a text in lower case, and the stems of the longer ones with a hyphen."""
-    found = _WORD.findall(text.lower()) if text else []
-    return found + [w[:STEM] + "-" for w in found if len(w) > STEM]
+    """The words of a text in lower case."""
+    return _WORD.findall(text.lower()) if text else []
 
 
 class NearestExamples:
