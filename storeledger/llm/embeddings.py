@@ -26,8 +26,10 @@ TABLES = 6
 WINDOW = 16
 #: Candidates whose codes differ in more bits are not compared; cosine 0.95 gives 6 or 7 on average.
 MAX_CODE_DISTANCE = 18
-#: Vectors of one table entry that are compared in one piece.
+#: Larger table entries are dealt in blocks of so many vectors, each pair of blocks a piece of work.
 BLOCK = 1_000
+#: Vectors in a piece of smaller entries, on average. Each piece is one call of Python.
+PIECE = 500
 
 
 def learn_rotation(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,20 +90,43 @@ def _first_shared_of(differing: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _compare(rows: pd.DataFrame, size: int, bits: int) -> pd.DataFrame:
-    """Links among the vectors of one table entry, or between two blocks of it, that share no earlier entry."""
+    """Links among vectors of the same table entry that share no earlier one.
+
+    Where an entry is dealt in blocks, only vectors of the two blocks ``low``
+    and ``high`` are compared with each other.
+    """
+    rows = rows.sort_values(["key", "low"])
     vectors, codes = _padded(rows["embedding"], size), rows["code"].to_numpy().view(np.uint64)
-    block = rows["block"].to_numpy()
-    first = _first_shared_of(codes[:, None] ^ codes[None, :], bits) == rows["key"].iloc[0] >> min(WINDOW, bits)
-    linked = (vectors @ vectors.T >= MIN_COSINE) & first
-    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-    linked &= ((block[:, None] == low) & (block[None, :] == high)) | ((block[:, None] == high) & (block[None, :] == low))
-    np.fill_diagonal(linked, False)
-    ids = rows["rep"].to_numpy()
-    group, before = ids, None
+    key, low, block, ids, copies = (rows[c].to_numpy() for c in ("key", "low", "block", "rep", "copies"))
+    split = (rows["low"] != rows["high"]).to_numpy()
+    one, other, distance, start = [], [], 1, np.arange(len(rows))
+    while True:
+        # Each row with the one ``distance`` rows on, as long as both are of one entry and block.
+        start = start[start + distance < len(rows)]
+        start = start[(key[start] == key[start + distance]) & (low[start] == low[start + distance])]
+        if not len(start):
+            break
+        a, b = start, start + distance
+        wanted = ~split[a] | (block[a] != block[b])
+        a, b = a[wanted], b[wanted]
+        first = _first_shared_of(codes[a] ^ codes[b], bits) == key[a] >> min(WINDOW, bits)
+        a, b = a[first], b[first]
+        linked = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= MIN_COSINE
+        one.append(a[linked])
+        other.append(b[linked])
+        distance += 1
+    if not one:
+        return pd.DataFrame({"rep": ids[:0], "n_links": copies[:0], "other": ids[:0]})
+    a, b = np.concatenate(one), np.concatenate(other)
+    n_links = np.zeros(len(rows), np.int64)
+    np.add.at(n_links, a, copies[b])
+    np.add.at(n_links, b, copies[a])
+    group, before = ids.copy(), None
     while before is None or (group != before).any():
-        before = group
-        group = np.minimum(before, np.where(linked, before[None, :], np.iinfo(np.int64).max).min(axis=1))
-    found = pd.DataFrame({"rep": ids, "n_links": linked @ rows["copies"].to_numpy(), "other": group})
+        before = group.copy()
+        np.minimum.at(group, a, before[b])
+        np.minimum.at(group, b, before[a])
+    found = pd.DataFrame({"rep": ids, "n_links": n_links, "other": group})
     return found[found["n_links"] > 0]
 
 
@@ -146,11 +171,15 @@ def link_vectors(rows: DataFrame) -> DataFrame:
                               & (_first_shared(differing, bits) == F.shiftright("key", min(WINDOW, bits))), "left_semi")
     candidates = stored(candidates.select("rep", "key"), "vector-candidates")
     blocks = candidates.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    pieces = candidates.count() // PIECE + 1
+    alone = F.col("low") == F.col("high")
+    piece = [F.when(alone, F.pmod(F.xxhash64("key", "low"), F.lit(pieces))).otherwise(F.col("key")),
+             F.when(~alone, F.col("low")), F.when(~alone, F.col("high"))]
     placed = (candidates.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("rep", "key", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
               .join(coded.select("rep", "code", "copies", "embedding"), "rep"))
-    found = stored(placed.groupBy("key", "low", "high").applyInPandas(
+    found = stored(placed.groupBy(*piece).applyInPandas(
         lambda pdf: _compare(pdf, size, bits), "rep long, n_links long, other long"), "vector-links")
     counts = found.groupBy("rep").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(found.select(F.col("rep").alias("a"), F.col("other").alias("b")))
