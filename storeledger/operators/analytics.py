@@ -181,9 +181,9 @@ def sales_anomaly_days(sales: DataFrame, calendar: DataFrame, stores: DataFrame,
     per calendar week of the span, however many sale rows there are.
     """
     days = (sales.where(F.col("units").isNotNull() & F.col("unit_price").isNotNull())
-            .join(calendar.select("date_id"), "date_id")
-            .join(stores.select("store_id"), "store_id")
-            .groupBy("store_id", "date_id").agg(F.sum(line_revenue()).alias("revenue")))
+            .groupBy("store_id", "date_id").agg(F.sum(line_revenue()).alias("revenue"))
+            .join(calendar.select("date_id"), "date_id", "left_semi")
+            .join(stores.select("store_id"), "store_id", "left_semi"))
     days = days.withColumn("__dow", F.dayofweek("date_id"))
     baseline = days.groupBy("store_id", "__dow").agg(F.median(F.col("revenue").cast("double")).alias("baseline"))
     r = F.col("revenue").cast("double")

@@ -84,18 +84,20 @@ def sales_fact(sales: DataFrame, calendar: DataFrame, models: DataFrame,
 
 def counted_sale_keys(sales: DataFrame, calendar: DataFrame, models: DataFrame,
                       code_lists: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per (date_id, store_id, model_id) of the sale rows: row and NULL counts,
+    """Per (sale_month, month_id, store_id, model_id) of the sale rows: row and NULL counts,
     and why the fact drops them (``reason`` NULL when the rows count).
 
     The reasons are tested in order: unknown date, model, family, store,
     province, country; the first failure wins.
     """
-    keys = sales.groupBy("date_id", "store_id", "model_id").agg(
+    # Only the calendar, which does not grow, meets single sale rows.
+    cal = date_lookup(calendar).withColumn("__date_ok", F.lit(True))
+    months = sales.join(cal, "date_id", "left").withColumn("sale_month", year_month("date_id"))
+    keys = months.groupBy("sale_month", "month_id", "__date_ok", "store_id", "model_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("units").alias("units"),
         F.sum(line_revenue()).alias("revenue"),
         F.count_if(F.col("units").isNull() | F.col("unit_price").isNull()).alias("n_null_measure"))
-    cal = date_lookup(calendar).withColumn("__date_ok", F.lit(True))
     mdl = (models.select("model_id", "family_id", "fabric_id")
            .withColumnRenamed("fabric_id", "model_fabric")
            .withColumn("__model_ok", F.lit(True)))
@@ -105,8 +107,7 @@ def counted_sale_keys(sales: DataFrame, calendar: DataFrame, models: DataFrame,
            .withColumn("__store_ok", F.lit(True)))
     prv = codes.provinces(code_lists).select("province_id", "country_id").withColumn("__province_ok", F.lit(True))
     cty = codes.countries(code_lists).select("country_id").withColumn("__country_ok", F.lit(True))
-    joined = (keys.join(cal, "date_id", "left")
-              .join(mdl, "model_id", "left")
+    joined = (keys.join(mdl, "model_id", "left")
               .join(fam, "family_id", "left")
               .join(fab, F.col("model_fabric") == F.col("listed_fabric"), "left")
               .join(sto, "store_id", "left")
@@ -119,7 +120,7 @@ def counted_sale_keys(sales: DataFrame, calendar: DataFrame, models: DataFrame,
          ("__country_ok", "unknown_country")],
         F.when(F.col("__date_ok").isNull(), F.lit("unknown_date")))
     return joined.select(
-        "date_id", "store_id", "model_id", "month_id", "family_id",
+        "sale_month", "month_id", "store_id", "model_id", "family_id",
         F.coalesce("listed_fabric", F.lit(UNKNOWN_FABRIC)).alias("fabric_id"),
         "province_id", "country_id", "n_rows", "units", "revenue", "n_null_measure",
         reason.alias("reason"))
@@ -128,7 +129,7 @@ def counted_sale_keys(sales: DataFrame, calendar: DataFrame, models: DataFrame,
 def dropped_sales(keys: DataFrame) -> DataFrame:
     """Rows the fact drops, per reason and month of the sale date."""
     return (keys.where(F.col("reason").isNotNull())
-            .groupBy("reason", year_month("date_id").alias("sale_month"))
+            .groupBy("reason", "sale_month")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("units").cast("bigint").alias("units")))
 
 
