@@ -1,12 +1,12 @@
 """Finding benchmark items in documents, edited ones too.
 
-Windows that hold an item are found by locality-sensitive hashing under edit
-distance. A random walk reads a window: after each step it stays on the
-character or moves on, as a random function of step and character decides. Two
-walks over texts a few edits apart fall into step again, so edit distance
-becomes Hamming distance of what they read. A hash of a sample of the steps is
-then equal with good probability, and several walks from several places of an
-item raise it to the recall wanted. What the hashes find is compared exactly.
+A passage with one edit to five characters still has short stretches in common
+with its item. Samples of a few characters are taken from every place of every
+item and document, in two patterns, so that an edit between the characters of
+one sample is passed over. Where samples are equal, the part of the item around
+them is compared by edit distance, for many places at once, and what is near
+enough there is compared as a whole. No place is left out, so an exact copy is
+always found.
 """
 
 from __future__ import annotations
@@ -25,19 +25,23 @@ from storeledger.llm.tables import read, unused_name
 MAX_EDITS = 0.2
 #: Shorter items are not looked for: such texts also arise by chance.
 MIN_ITEM_CHARS = 40
-#: Walks, the steps of each, and how many of them are sampled. A walk passes over two thirds of a step's worth of text.
-WALKS = 2
-STEPS = 30
-SAMPLED = 24
+#: Which characters from a place on are sampled.
+SAMPLES = ((0, 1, 2, 3, 4, 5, 6, 7), (0, 1, 2, 4, 5, 7, 8, 9))
+#: Characters of an item that are compared first, at most 64, and the edits allowed for each of them where the item is
+#: longer. Edits are spread unevenly, so that is more than MAX_EDITS.
+PART = 64
+MAX_PART_EDITS = 0.3
 #: Items that share an index, so that an index has a bounded size.
 ITEM_BLOCK = 5_000
-#: Characters of documents that are walked over at once.
+#: Characters of documents that are searched at once.
 BATCH_CHARS = 1_000_000
+#: Places that are compared at once.
+BATCH_PLACES = 65_536
+#: Characters between starts of windows that are compared as a whole.
+CLOSE = 16
 
-_RANDOM = np.random.default_rng(7)
-_MOVES = (_RANDOM.random((WALKS, STEPS, 256)) < 0.67).astype(np.int64)
-_SAMPLES = [set(_RANDOM.permutation(STEPS)[:SAMPLED].tolist()) for _ in range(WALKS)]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_ONE = np.uint64(1)
 
 
 def normal(text: str | None) -> str:
@@ -46,31 +50,18 @@ def normal(text: str | None) -> str:
 
 
 def _characters(text: str) -> np.ndarray:
-    return np.frombuffer((text + "\0" * (STEPS + 4)).encode("utf-32-le", "replace"), np.uint32)
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
-def _places(chars: np.ndarray) -> np.ndarray:
-    """Starts of the words whose hash is less than both neighbours': about a third, the same in every copy."""
-    starts = np.flatnonzero(chars == 32) + 1
-    starts = starts[starts < len(chars) - STEPS - 4]
-    hashes = np.zeros(len(starts), np.uint64)
-    for i in range(4):
-        hashes = (hashes + chars[starts + i]) * _MIX
-        hashes ^= hashes >> np.uint64(29)
-    inner = (hashes[1:-1] < hashes[:-2]) & (hashes[1:-1] < hashes[2:])
-    return starts[1:-1][inner]
-
-
-def _walk(chars: np.ndarray, places: np.ndarray, walk: int) -> np.ndarray:
-    """Hash of the sampled steps of a walk from each place."""
-    at, key = places.copy(), np.full(len(places), walk, np.uint64)
-    for step in range(STEPS):
-        read_here = chars[at]
-        if step in _SAMPLES[walk]:
-            key = (key ^ read_here) * _MIX
-            key ^= key >> np.uint64(31)
-        at += _MOVES[walk, step][read_here & 255]
-    return key
+def _sampled(chars: np.ndarray, number: int) -> np.ndarray:
+    """Hash of the sample from each place on that has enough characters after it."""
+    places = max(len(chars) - SAMPLES[number][-1], 0)
+    keys = np.full(places, number, np.uint64)
+    for i in SAMPLES[number]:
+        keys ^= chars[i:i + places]
+        keys *= _MIX
+        keys ^= keys >> np.uint64(31)
+    return keys
 
 
 def fewest_edits(pattern: str, text: str) -> int:
@@ -96,41 +87,93 @@ def fewest_edits(pattern: str, text: str) -> int:
 
 
 class ItemIndex:
-    """Where each hash of a walk occurs in a block of items."""
+    """Where each sample occurs in a block of items."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = items
-        self.found: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        keys, numbers, offsets, parts = ([np.empty(0, t)] for t in (np.uint64, np.int64, np.int64, np.int64))
+        starts, lengths, allowed, masks = [], [], [], []
         for number, (_, text) in enumerate(items):
-            chars = _characters(" " + text + " ")
-            places = _places(chars)
-            places = places[places < len(text) - STEPS // 2]
-            for walk in range(WALKS):
-                for key, place in zip(_walk(chars, places, walk).tolist(), places.tolist(), strict=True):
-                    self.found[key].append((number, place - 1))
-        self.keys = np.array(sorted(self.found), np.uint64)
+            chars, last = _characters(text), max(len(text) - PART, 0)
+            begins = np.array([*range(0, last, PART // 2), last])
+            for sample in range(len(SAMPLES)):
+                keys.append(_sampled(chars, sample))
+                at = np.arange(len(keys[-1]))
+                numbers.append(np.full(len(at), number))
+                offsets.append(at)
+                parts.append(len(starts) + np.abs(begins + PART // 2 - at[:, None]).argmin(axis=1))
+            for begin in begins.tolist():
+                part = chars[begin:begin + PART]
+                starts.append(begin)
+                lengths.append(len(part))
+                allowed.append(int((MAX_PART_EDITS if last else MAX_EDITS) * len(part)))
+                # Characters that share a mask only make a part look nearer than it is.
+                masks.append(np.zeros(256, np.uint64))
+                np.bitwise_or.at(masks[-1], part & 255, _ONE << np.arange(len(part), dtype=np.uint64))
+        order = np.argsort(np.concatenate(keys), kind="stable")
+        self.keys, self.numbers, self.offsets, self.parts = (np.concatenate(x)[order] for x in (keys, numbers, offsets, parts))
+        self.starts, self.lengths, self.allowed = (np.array(x, np.int64) for x in (starts, lengths, allowed))
+        self.masks = np.concatenate([*masks, np.empty(0, np.uint64)])
+        self.seen = np.zeros(1 << 22, bool)
+        self.seen[self.keys >> np.uint64(42)] = True
+
+    def _near(self, chars: np.ndarray, parts: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Whether each part of an item is near enough to the text about the place where it would begin."""
+        allowed, last = self.allowed[parts], (self.lengths[parts] - 1).astype(np.uint64)
+        slack = int(MAX_PART_EDITS * PART)
+        at = at - slack
+        edits = self.lengths[parts]
+        best, rows = edits.copy(), parts * 256
+        up, down = np.full(len(parts), ~np.uint64(0)), np.zeros(len(parts), np.uint64)
+        # The steps of fewest_edits, for all places at once.
+        for step in range(PART + 2 * slack):
+            same = self.masks[rows + chars.take(at + step, mode="clip")]
+            diagonal = same | down
+            across = (((same & up) + up) ^ up) | same
+            rise, fall = down | ~(across | up), up & across
+            edits += ((rise >> last) & _ONE).view(np.int64)
+            edits -= ((fall >> last) & _ONE).view(np.int64)
+            rise <<= _ONE
+            fall <<= _ONE
+            up, down = fall | ~(diagonal | rise), rise & diagonal
+            np.minimum(best, edits, out=best)
+        return best <= allowed
+
+    def _windows(self, chars: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Text, item and place where the item may begin; ``ends`` are those of the texts in ``chars``."""
+        low = (chars & 255).astype(np.int64)
+        for sample in range(len(SAMPLES)):
+            keys = _sampled(chars, sample)
+            places = np.flatnonzero(self.seen[keys >> np.uint64(42)])
+            first = np.searchsorted(self.keys, keys[places])
+            pairs = np.cumsum(np.searchsorted(self.keys, keys[places], side="right") - first)
+            total = int(pairs[-1]) if len(pairs) else 0
+            for begin in range(0, total, BATCH_PLACES):
+                pair = np.arange(begin, min(begin + BATCH_PLACES, total))
+                of = np.searchsorted(pairs, pair, side="right")
+                entries = first[of] + pair - np.where(of > 0, pairs[of - 1], 0)
+                parts, owners = self.parts[entries], np.searchsorted(ends, places[of], side="right")
+                at = places[of] - self.offsets[entries] + self.starts[parts]
+                # A longer stretch in common has many equal samples, which all say the same.
+                _, once = np.unique((owners * len(self.starts) + parts) * (len(chars) + PART) + at + PART, return_index=True)
+                once = once[self._near(low, parts[once], at[once])]
+                yield owners[once], self.numbers[entries[once]], at[once] - self.starts[parts[once]]
 
     def search(self, texts: list[str]) -> list[list[tuple[int, int]]]:
         """For each normal text its (item_id, edits), of the items within the allowed edits."""
-        joined = " " + " ".join(texts) + " "
         ends = np.cumsum([len(t) + 1 for t in texts])
-        chars = _characters(joined)
-        places, windows = _places(chars), set()
-        for walk in range(WALKS if len(self.keys) else 0):
-            keys = _walk(chars, places, walk)
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            hits = np.flatnonzero(self.keys[at] == keys)
-            owners = np.searchsorted(ends, places[hits] - 1, side="right")
-            for key, place, owner in zip(keys[hits].tolist(), places[hits].tolist(), owners.tolist(), strict=True):
-                begin = int(ends[owner]) - len(texts[owner]) - 1
-                windows.update((owner, number, place - 1 - begin - offset) for number, offset in self.found[key])
+        windows = set()
+        for owners, numbers, starts in self._windows(_characters(" ".join(texts)), ends):
+            # Starts that are close share a window.
+            starts = (starts - np.concatenate(([0], ends))[owners]) // CLOSE * CLOSE
+            windows.update(zip(owners.tolist(), numbers.tolist(), starts.tolist(), strict=True))
         best: list[dict[int, int]] = [{} for _ in texts]
         for owner, number, start in sorted(windows):
             item_id, item = self.items[number]
             slack = int(MAX_EDITS * len(item))
             if best[owner].get(item_id) == 0:
                 continue
-            edits = fewest_edits(item, texts[owner][max(0, start - slack):start + len(item) + slack])
+            edits = fewest_edits(item, texts[owner][max(0, start - slack):max(0, start + CLOSE + len(item) + slack)])
             if edits <= slack:
                 best[owner][item_id] = min(edits, best[owner].get(item_id, edits))
         return [sorted(found.items()) for found in best]

@@ -111,6 +111,23 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontamination.drop_contaminated(docs(spark, texts), benchmark.where("false")).count() == 6
 
 
+def test_every_exact_copy_and_nearly_every_edited_one_is_found():
+    rng = random.Random(12)
+    # Made-up items of the least length, half of them without blanks, and copies with as many random edits as allowed.
+    items = [sentence(rng, 20)[:39].strip().ljust(40, "x") for _ in range(150)]
+    items += ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(40)) for _ in range(150)]
+    index = decontamination.ItemIndex(list(enumerate(items)))
+    copies = index.search([*items, *(f"{sentence(rng, 9)} {item} {sentence(rng, 9)}" for item in items)])
+    assert [dict(found).get(i % 300) for i, found in enumerate(copies)] == [0] * 600
+    edited = []
+    for item in items:
+        characters = list(item)
+        for at in rng.sample(range(40), int(decontamination.MAX_EDITS * 40)):
+            characters[at] = rng.choice(["", "#", characters[at] + "#"])
+        edited.append(f"{sentence(rng, 9)} {''.join(characters)} {sentence(rng, 9)}")
+    assert sum(i in dict(found) for i, found in enumerate(index.search(edited))) >= 0.95 * len(items)
+
+
 def test_fewest_edits_matches_dynamic_programming():
     rng = random.Random(7)
     for _ in range(200):
