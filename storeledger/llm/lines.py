@@ -19,8 +19,6 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 #: Shorter lines always stay: they repeat by chance.
 MIN_CHARS = 30
-#: A document of which less than this share of characters is left goes as a whole.
-MIN_LEFT = 0.2
 SKETCH = 5
 #: The sketch looks at longer shingles, from the start of a word to the end of the next
 #: one. Those of fewer characters are common to many lines and come in only if others are too few.
@@ -125,7 +123,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without lines that an earlier one repeats, exactly or nearly.
 
     Documents that lose no line stay as they are, NULL and empty texts too. One
-    of which less than MIN_LEFT is left goes. If there is a column n_chars, it
+    that loses lines goes only if nothing but white space is left, so the line
+    that stays for others is never lost with it. If there is a column n_chars, it
     follows the text; other columns stay.
     """
     doc, of_id, of_doc, line_nos = (unused_name(docs, n) for n in ("doc_key", "of_doc_id", "of_doc_key", "line_nos"))
@@ -135,7 +134,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             .join(gone, (F.col(doc) == F.col(of_doc)) & F.col("doc_id").eqNullSafe(F.col(of_id)), "left"))
     text = unused_name(docs, "text_left")
     kept = kept.withColumn(text, F.when(F.col(line_nos).isNull(), F.col("text")).otherwise(left))
-    kept = kept.where(F.col(line_nos).isNull() | (F.length(text) >= MIN_LEFT * F.length("text")))
+    kept = kept.where(F.col(line_nos).isNull() | F.col(text).rlike(r"\S"))
     new = {"text": F.col(text)}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.when(F.col(line_nos).isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long"))

@@ -78,6 +78,13 @@ def test_repeated_lines_go(spark):
     assert lines.drop_repeated_lines(docs(spark, [])).count() == 0
 
 
+def test_the_line_that_stays_is_not_lost_with_its_document(spark):
+    rng = random.Random(13)
+    long, line = sentence(rng, 80), sentence(rng, 8)
+    left = lines.drop_repeated_lines(docs(spark, [long, f"{long}\n{line}", line, f"{long}\n \n"])).collect()
+    assert {r["doc_id"]: r["text"] for r in left} == {0: long, 1: line}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(5)
     sources = [rng.choice(["a", "b", "c", "é", None]) for _ in range(800)]
