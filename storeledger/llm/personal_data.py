@@ -2,9 +2,9 @@
 
 Patterns find addresses and numbers of people. Each distinct one is an entity
 whose information content is the surprise of meeting it in a document. Words
-beside an entity can disclose it even when it is blanked out: if a word occurs
+in the same texts can disclose it even when it is blanked out: if a word occurs
 in few documents without it, the two share most of that information. Such words
-count as personal data too.
+count as personal data too, wherever they stand.
 """
 
 from __future__ import annotations
@@ -28,18 +28,18 @@ _NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPANS = "array<struct<start:int,kind_no:int,end:int,value:string>>"
 
-#: Characters before and after an entity in which words are looked at, and what is a word.
-NEARBY = 40
-_TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}(?![\p{L}\p{N}])"
+#: What is between words, and which words can be terms.
+_GAP = r"[^\p{L}\p{N}]+"
+_TERM = r"^\p{L}{4,}$"
 TERM_KIND = "term"
 #: Different texts in which word and entity must meet, and the share of the entity's information that the word may tell.
 MIN_TEXTS = 3
 MAX_DISCLOSURE = 0.8
 
 
-def _located(text: Column, pattern: str, kind_no: int) -> Column:
+def _located(text: Column, pattern: Column, kind_no: int) -> Column:
     """Matches of a pattern with their place, in characters from 0, end exclusive."""
-    lengths = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+    lengths = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
                          lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
@@ -78,7 +78,7 @@ def _spans_of(text: Column, number: int, kind: str, pattern: str) -> Column:
     possible = F.contains(text, F.lit(_NEEDED[kind])) if _NEEDED[kind] else F.lit(True)
     # Most texts have no match, and looking for one costs less than taking all.
     present = text.rlike("[0-9](?:[ -]?[0-9]){11}" if kind == "card" else pattern)
-    spans = F.when(possible & present, _located(text, pattern, number))
+    spans = F.when(possible & present, _located(text, F.lit(pattern), number))
     return F.filter(F.coalesce(spans, F.array().cast(_SPANS)), lambda s: _valid(kind, s["value"]))
 
 
@@ -87,22 +87,38 @@ def personal_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(_spans_of(text, n, kind, p) for n, (kind, p) in enumerate(PATTERNS.items()))))
 
 
-def _disclosing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (entity, term) where the term tells more than MAX_DISCLOSURE of the entity's information.
+def _terms(texts: DataFrame) -> DataFrame:
+    """(doc, term): each word of a text once, in lower case."""
+    return (texts.select("doc", F.explode(F.array_distinct(F.split(F.lower("text"), _GAP))).alias("term"))
+            .where(F.col("term").rlike(_TERM)))
 
-    ``near`` has doc, entity and term for words beside entities, ``texts`` doc and text, each text once.
+
+def _disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each term that tells more than MAX_DISCLOSURE of the information of some entity.
+
+    ``texts`` has doc and text, each text once, and ``found`` those with
+    entities, with the matches in ``base``.
     """
-    met = near.groupBy("entity", "term").agg(F.count_distinct("doc").alias("together")).where(F.col("together") >= MIN_TEXTS)
-    entities = near.groupBy("entity").agg(F.count_distinct("doc").alias("with_entity"))
-    words = texts.select("doc", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    terms = (words.join(met.select("term").distinct(), "term", "left_semi").groupBy("term")
+    mentions = found.select("doc", F.explode(F.array_distinct(F.transform("base", lambda s: F.xxhash64(s["value"])))).alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).where(F.col("with_entity") >= MIN_TEXTS)
+    # A digit in place of each match: what is left of a word that overlaps it is no term.
+    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+    rest = F.aggregate("base", start, lambda state, s: F.struct(
+        F.concat(state["done"], F.substr("text", state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0))), F.lit("0")).alias("done"),
+        F.greatest(state["at"], s["end"]).alias("at")), lambda state: F.concat(state["done"], F.substr("text", state["at"] + 1, F.length("text"))))
+    repeated = mentions.join(entities.select("entity"), "entity", "left_semi")
+    beside = _terms(found.join(repeated, "doc", "left_semi").select("doc", rest.alias("text")))
+    met = (repeated.join(beside, "doc").groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
+           .where(F.col("together") >= MIN_TEXTS))
+    met = stored(met, "words-with-personal-data")
+    terms = (_terms(texts).join(met.select("term").distinct(), "term", "left_semi").groupBy("term")
              .agg(F.count(F.lit(1)).alias("with_term")))
     total = texts.agg(F.count(F.lit(1)).alias("n_texts"))
     shared = F.log(F.col("n_texts") * F.col("together") / (F.col("with_entity") * F.col("with_term")))
     information = F.log(F.col("n_texts") / F.col("with_entity"))
     # One row, the number of texts, joins all pairs.
     return (met.join(entities, "entity").join(terms, "term").join(F.broadcast(total))
-            .where(shared > MAX_DISCLOSURE * information).select("entity", "term"))
+            .where(shared > MAX_DISCLOSURE * information).select("term").distinct())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -116,27 +132,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     doc, of_doc = unused_name(docs, "text_hash"), unused_name(docs, "of_text_hash")
     hashed = docs.withColumn(doc, F.xxhash64("text"))
     distinct = docs.where("text is not null").select(F.xxhash64("text").alias("doc"), "text")
-    around = lambda s: F.struct(
-        F.xxhash64(s["value"]).alias("entity"), F.greatest(s["start"] - NEARBY, F.lit(0)).alias("before"), s["start"].alias("start"), s["end"].alias("end"))
-    part = lambda begin, end: F.substr("text", begin + 1, end - begin)
-    found = (distinct.withColumn("base", personal_spans(F.col("text")))
-             .withColumn("near", F.transform("base", lambda s: F.struct(
-                 around(s).alias("at"), part(around(s)["before"], s["start"]).alias("left"), part(s["end"], s["end"] + NEARBY).alias("right"))))
-             .groupBy("doc").agg(F.first("base").alias("base"), F.first("near").alias("near")))
-    found = stored(found.where(F.size("base") > 0), "personal-data")
-    sides = found.select("doc", "base", F.explode("near").alias("near")).select("doc", "base", "near.at.entity", F.explode(F.array(
-        F.struct(F.col("near.at.before").alias("from"), F.col("near.left").alias("part")),
-        F.struct(F.col("near.at.end").alias("from"), F.col("near.right").alias("part")))).alias("side"))
-    words = (sides.select("doc", "base", "entity", "side.from", F.explode(_located(F.col("side.part"), _TERM, len(PATTERNS))).alias("word"))
-             .select("doc", "base", "entity", F.lower("word.value").alias("term"), F.struct(
-                 (F.col("word.start") + F.col("from")).alias("start"), "word.kind_no", (F.col("word.end") + F.col("from")).alias("end"),
-                 "word.value").alias("span"))
-             .where(~F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (b["end"] > F.col("span.start")))).drop("base"))
-    words = stored(words, "words-near-personal-data")
-    disclosing = _disclosing_terms(words.select("doc", "entity", "term"), distinct.dropDuplicates(["doc"]))
-    terms = words.join(disclosing, ["entity", "term"]).groupBy("doc").agg(F.array_sort(F.collect_set("span")).alias("terms"))
-    spans = found.select("doc", "base").join(terms, "doc", "left").withColumnRenamed("doc", of_doc)
+    distinct = distinct.dropDuplicates(["doc"])
+    found = stored(distinct.withColumn("base", personal_spans(F.col("text"))).where(F.size("base") > 0), "personal-data")
+    disclosing = stored(_disclosing_terms(found, distinct), "disclosing-words")
+    holders = _terms(distinct).join(disclosing, "term").groupBy("doc").agg(F.collect_set("term").alias("words"))
+    # A text's disclosing words are looked for in one pass; they consist of letters only.
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("words", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    outside = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
     none = F.array().cast(_SPANS)
+    terms = (distinct.join(holders, "doc").join(found.select("doc", "base"), "doc", "left").withColumn("base", F.coalesce("base", none))
+             .select("doc", F.filter(_located(F.col("text"), pattern, len(PATTERNS)), outside).alias("terms")))
+    spans = found.select("doc", "base").join(terms, "doc", "full").withColumnRenamed("doc", of_doc)
     return (hashed.join(spans, F.col(doc) == F.col(of_doc), "left").drop(doc, of_doc)
             .withColumn("base", F.coalesce("base", none)).withColumn("terms", F.coalesce("terms", none)))
 
@@ -161,7 +167,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     cleaned = F.aggregate(F.array_sort(F.concat("base", "terms")), start, replace,
                           lambda state: F.concat(state["done"], F.substr("text", state["at"] + 1, F.length("text"))))
     found = find_personal_data(docs)
-    return found.withColumn("text", F.when(F.size("base") > 0, cleaned).otherwise(F.col("text"))).select(
+    return found.withColumn("text", F.when(F.size("base") + F.size("terms") > 0, cleaned).otherwise(F.col("text"))).select(
         *(F.col(f"`{c}`") for c in docs.columns))
 
 

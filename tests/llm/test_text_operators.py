@@ -168,6 +168,16 @@ def test_words_that_disclose_an_entity_go_with_it(spark):
     assert "zzyzxov [email]" in by_id[1]
 
 
+def test_disclosing_words_go_wherever_they_stand(spark):
+    rng = random.Random(14)
+    # Made up for the test: the by-name stands far from the address, and once without it.
+    texts = [f"Quillfeather {sentence(rng, 30)} me@site0.org {i}" if i < 9 else sentence(rng, 30) for i in range(300)]
+    cleaned = personal_data.without_personal_data(docs(spark, [*texts, "so quillfeather, QUILLFEATHER and quillfeathers"])).collect()
+    by_id = {r["doc_id"]: r["text"] for r in cleaned}
+    assert by_id[0] == texts[0].replace("Quillfeather", "[term]").replace("me@site0.org", "[email]")
+    assert by_id[300] == "so [term], [term] and quillfeathers" and by_id[20] == texts[20]
+
+
 def test_language_follows_the_compressed_size(spark):
     # Two made-up languages with words of their own.
     rng = random.Random(9)
