@@ -3,6 +3,7 @@
 Each distinct line gets a MinHash sketch: the least hashes of its character
 shingles. Lines that share two of them meet, are compared by the exact Jaccard
 similarity of all their shingles, and join one component if it is high enough.
+Short lines are compared exactly, and blank ones stay.
 The first line of each component stays; the others go.
 """
 
@@ -17,7 +18,7 @@ from storeledger.llm.tables import read, stored, unused_name
 #: Characters in a shingle, and the least share of common shingles that makes two lines the same.
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-#: Shorter lines always stay: they repeat by chance.
+#: Shorter lines are the same only if they are equal: near ones arise by chance.
 MIN_CHARS = 30
 SKETCH = 5
 #: The sketch looks at longer shingles, from the start of a word to the end of the next
@@ -41,11 +42,11 @@ def _sketch(line: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
 
 
-def _long_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, doc, line_no, line) of lines that can go; ``doc`` tells texts with one doc_id apart."""
+def _lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
+    """(doc_id, doc, line_no, line) of lines of so many characters; ``doc`` tells texts with one doc_id apart."""
     return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(F.split("text", "\n", -1)))
             .select("doc_id", "doc", F.col("pos").alias("line_no"), F.trim("col").alias("line"))
-            .where(F.length("line") >= MIN_CHARS))
+            .where((F.length("line") >= least_chars) & F.col("line").rlike(r"\S")))
 
 
 def _joined(pairs: DataFrame, shingles: DataFrame, column: str) -> DataFrame:
@@ -104,12 +105,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Of similar lines the first stays, in order of doc_id and line. Rows that
     repeat doc_id and text are one document: what stays in one stays in all.
     """
-    sketched = (_long_lines(docs).withColumn("sketch", _sketch(F.col("line")))
+    sketched = (_lines(docs).withColumn("sketch", F.when(F.length("line") >= MIN_CHARS, _sketch(F.col("line"))))
                 .select("doc_id", "doc", "line_no", F.xxhash64("line").alias("id"), F.length("line").alias("chars"),
                         *(F.get("sketch", i).alias(f"s{i}") for i in range(SKETCH))))
     lines = stored(sketched, "lines")
     distinct = lines.groupBy("id").agg(F.min("chars").alias("chars"), *(F.min(f"s{i}").alias(f"s{i}") for i in range(SKETCH)))
-    linked = link_lines(distinct, _long_lines(docs).select(F.xxhash64("line").alias("id"), "line"))
+    linked = link_lines(distinct.where(F.col("chars") >= MIN_CHARS), _lines(docs, MIN_CHARS).select(F.xxhash64("line").alias("id"), "line"))
     place = F.struct("doc_id", "doc", "line_no")
     first = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     named = (first.join(linked, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")))

@@ -74,7 +74,7 @@ def test_repeated_lines_go(spark):
     near = line[:40] + "q" + line[41:]
     given = docs(spark, [f"{line}\n{other}", f"{near}\n{third}\n\nshort", line, None, "", "short", third.upper()])
     left = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(given.union(given.where("doc_id = 0"))).collect()}
-    assert left == {0: f"{line}\n{other}", 1: f"{third}\n\nshort", 3: None, 4: "", 5: "short", 6: third.upper()}
+    assert left == {0: f"{line}\n{other}", 1: f"{third}\n\nshort", 3: None, 4: "", 6: third.upper()}
     assert lines.drop_repeated_lines(docs(spark, [])).count() == 0
 
 
@@ -85,6 +85,12 @@ def test_the_line_that_stays_is_not_lost_with_its_document(spark):
     assert {r["doc_id"]: r["text"] for r in left} == {0: long, 1: line}
 
 
+def test_short_lines_go_if_they_are_equal(spark):
+    given = docs(spark, ["All rights reserved.\n\none\n\nend", "two\n\n All rights reserved.", "All rights reserved!"])
+    left = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(given).collect()}
+    assert left == {0: "All rights reserved.\n\none\n\nend", 1: "two\n", 2: "All rights reserved!"}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(5)
     sources = [rng.choice(["a", "b", "c", "é", None]) for _ in range(800)]
