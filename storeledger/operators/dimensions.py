@@ -89,8 +89,7 @@ def sync_store_dimension(dim: DataFrame, stores: DataFrame, code_lists: DataFram
     decides every case.
     """
     stamp = as_of_literal(as_of)
-    raw = checked_keys(store_zone_status(stores, code_lists), ["store_id"], "store_master")
-    s = raw.withColumn("__raw", F.lit(True)).alias("s")
+    s = checked_keys(store_zone_status(stores, code_lists), ["store_id"], "__raw", "store_master").alias("s")
     d = dim.select(*STORE_COLUMNS, "created_at", "modified_at", "retired_at").withColumn(
         "__dim", F.lit(True)).alias("d")
     joined = d.join(s, "store_id", "full_outer")

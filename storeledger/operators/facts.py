@@ -10,13 +10,11 @@ A hot store or model collapses to one partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.expressions import concat_skip_null, line_revenue, trim_to_null, year_month
-from storeledger.operators.merge import checked_keys, upsert
+from storeledger.operators.merge import upsert
 from storeledger.sources import codes
 
 FACT_KEYS = ["month_id", "country_id", "province_id", "store_id", "family_id", "fabric_id", "model_id"]
@@ -82,9 +80,31 @@ def sales_fact(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     return _finish_measures(fact.select(*FACT_KEYS, "units", "revenue"))
 
 
+def model_standing(models: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Every model with its family, its fabric (listed code, else '0') and why its sales drop (``model_fault``)."""
+    families = codes.families(code_lists).select("family_id", F.lit(True).alias("__listed"))
+    fabrics = codes.fabrics(code_lists).select(F.col("fabric_id").alias("listed_fabric"))
+    return (models.select("model_id", "family_id", "fabric_id")
+            .join(families, "family_id", "left")
+            .join(fabrics, F.col("fabric_id") == F.col("listed_fabric"), "left")
+            .select("model_id", "family_id", F.coalesce("listed_fabric", F.lit(UNKNOWN_FABRIC)).alias("fabric_id"),
+                    F.when(F.col("__listed").isNull(), "unknown_family").otherwise("").alias("model_fault")))
+
+
+def store_standing(stores: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Every store with its province, its country and why its sales drop (``store_fault``)."""
+    provinces = codes.provinces(code_lists).select("province_id", "country_id", F.lit(True).alias("__province"))
+    countries = codes.countries(code_lists).select("country_id", F.lit(True).alias("__country"))
+    return (stores.select("store_id", F.col("province_code").alias("province_id"))
+            .join(provinces, "province_id", "left").join(countries, "country_id", "left")
+            .select("store_id", "province_id", "country_id",
+                    F.when(F.col("__province").isNull(), "unknown_province")
+                    .when(F.col("__country").isNull(), "unknown_country").otherwise("").alias("store_fault")))
+
+
 def counted_sale_keys(sales: DataFrame, calendar: DataFrame, models: DataFrame,
-                      code_lists: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per (sale_month, month_id, store_id, model_id) of the sale rows: row and NULL counts,
+                      code_lists: DataFrame, stores: DataFrame, by: tuple[str, ...] = ("sale_month",)) -> DataFrame:
+    """Per (month_id, store_id, model_id) of the sale rows, and the columns ``by``: row and NULL counts,
     and why the fact drops them (``reason`` NULL when the rows count).
 
     The reasons are tested in order: unknown date, model, family, store,
@@ -93,37 +113,23 @@ def counted_sale_keys(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     # Only the calendar, which does not grow, meets single sale rows.
     cal = date_lookup(calendar).withColumn("__date_ok", F.lit(True))
     months = sales.join(cal, "date_id", "left").withColumn("sale_month", year_month("date_id"))
-    keys = months.groupBy("sale_month", "month_id", "__date_ok", "store_id", "model_id").agg(
+    keys = months.groupBy(*by, "month_id", "__date_ok", "store_id", "model_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("units").alias("units"),
         F.sum(line_revenue()).alias("revenue"),
         F.count_if(F.col("units").isNull() | F.col("unit_price").isNull()).alias("n_null_measure"))
-    mdl = (models.select("model_id", "family_id", "fabric_id")
-           .withColumnRenamed("fabric_id", "model_fabric")
-           .withColumn("__model_ok", F.lit(True)))
-    fam = codes.families(code_lists).select("family_id").withColumn("__family_ok", F.lit(True))
-    fab = codes.fabrics(code_lists).select(F.col("fabric_id").alias("listed_fabric"))
-    sto = (stores.select("store_id", F.col("province_code").alias("province_id"))
-           .withColumn("__store_ok", F.lit(True)))
-    prv = codes.provinces(code_lists).select("province_id", "country_id").withColumn("__province_ok", F.lit(True))
-    cty = codes.countries(code_lists).select("country_id").withColumn("__country_ok", F.lit(True))
-    joined = (keys.join(mdl, "model_id", "left")
-              .join(fam, "family_id", "left")
-              .join(fab, F.col("model_fabric") == F.col("listed_fabric"), "left")
-              .join(sto, "store_id", "left")
-              .join(prv, "province_id", "left")
-              .join(cty, "country_id", "left"))
-    reason = reduce(
-        lambda acc, pair: acc.when(F.col(pair[0]).isNull(), F.lit(pair[1])),
-        [("__model_ok", "unknown_model"), ("__family_ok", "unknown_family"),
-         ("__store_ok", "unknown_store"), ("__province_ok", "unknown_province"),
-         ("__country_ok", "unknown_country")],
-        F.when(F.col("__date_ok").isNull(), F.lit("unknown_date")))
-    return joined.select(
-        "sale_month", "month_id", "store_id", "model_id", "family_id",
-        F.coalesce("listed_fabric", F.lit(UNKNOWN_FABRIC)).alias("fabric_id"),
-        "province_id", "country_id", "n_rows", "units", "revenue", "n_null_measure",
-        reason.alias("reason"))
+    joined = (keys.join(model_standing(models, code_lists), "model_id", "left")
+              .join(store_standing(stores, code_lists), "store_id", "left"))
+    reason = (F.when(F.col("__date_ok").isNull(), "unknown_date")
+              .when(F.col("model_fault").isNull(), "unknown_model").when(F.col("model_fault") != "", F.col("model_fault"))
+              .when(F.col("store_fault").isNull(), "unknown_store").when(F.col("store_fault") != "", F.col("store_fault")))
+    return joined.select(*by, "month_id", "store_id", "model_id", "family_id", "fabric_id", "province_id", "country_id",
+                         "n_rows", "units", "revenue", "n_null_measure", reason.alias("reason"))
+
+
+def counted_fact(keys: DataFrame) -> DataFrame:
+    """The sales fact from ``counted_sale_keys(..., by=())``, whose rows are the fact's and those it drops."""
+    return _finish_measures(keys.where(F.col("reason").isNull()).select(*FACT_KEYS, "units", "revenue"))
 
 
 def dropped_sales(keys: DataFrame) -> DataFrame:
@@ -133,15 +139,19 @@ def dropped_sales(keys: DataFrame) -> DataFrame:
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("units").cast("bigint").alias("units")))
 
 
-def load_outcome_counts(keys: DataFrame) -> DataFrame:
-    """One row: rows loaded, rows rejected, loaded rows carrying a warning
-    (NULL units or price, or a fabric that became '0')."""
+def outcome_counters() -> list[Column]:
+    """Over ``counted_sale_keys``: rows loaded, rows rejected, loaded rows carrying a warning
+    (NULL units or price, or a fabric that became '0'). For ``observe`` or ``agg``."""
     ok = F.col("reason").isNull()
     warn = F.when(F.col("fabric_id") == UNKNOWN_FABRIC, F.col("n_rows")).otherwise(F.col("n_null_measure"))
-    return keys.agg(
-        F.coalesce(F.sum(F.when(ok, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("n_ok"),
-        F.coalesce(F.sum(F.when(~ok, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("n_failed"),
-        F.coalesce(F.sum(F.when(ok, warn)), F.lit(0)).cast("bigint").alias("n_warnings"))
+    return [F.coalesce(F.sum(F.when(which, n)), F.lit(0)).cast("bigint").alias(name)
+            for name, which, n in (("n_ok", ok, F.col("n_rows")), ("n_failed", ~ok, F.col("n_rows")),
+                                   ("n_warnings", ok, warn))]
+
+
+def load_outcome_counts(keys: DataFrame) -> DataFrame:
+    """One row with the ``outcome_counters``."""
+    return keys.agg(*outcome_counters())
 
 
 def sales_fact_diff(stored: DataFrame, fresh: DataFrame, how: str = "inner") -> DataFrame:
@@ -214,10 +224,10 @@ def summarize_fact(fact: DataFrame) -> DataFrame:
         F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
 
 
-def upsert_summary(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def upsert_summary(stored: DataFrame, fresh: DataFrame, with_action: bool = False) -> DataFrame:
     """A matched key's measures are replaced, so rerunning on the output is a no-op."""
     return upsert(stored.select(*SUMMARY_KEYS, "units", "revenue"),
-                  fresh.select(*SUMMARY_KEYS, "units", "revenue"), SUMMARY_KEYS)
+                  fresh.select(*SUMMARY_KEYS, "units", "revenue"), SUMMARY_KEYS, with_action=with_action)
 
 
 # --- item catalogue ------------------------------------------------------------
@@ -237,7 +247,3 @@ def item_catalog(variants: DataFrame, names: DataFrame) -> DataFrame:
             .select(concat_skip_null("part_1", "part_2").alias("model_code"),
                     "size_code", "color_code", "item_name")
             .distinct())
-
-
-def checked_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
-    return checked_keys(df, keys, what)

@@ -34,10 +34,10 @@ def step_starts(calls: DataFrame) -> DataFrame:
 def latest_ends(calls: DataFrame) -> DataFrame:
     """The end call with the largest call number per (run, step it closes)."""
     ends = calls.where((F.col("call_kind") == "end") & F.col("step_ref").isNotNull())
-    last = F.max_by(F.struct("called_at", "outcome", "n_ok", "n_failed", "n_warnings"),
-                    F.struct("call_no", "called_at"))
+    # Calls with equal numbers and times are told apart by their values, so the order of arrival never matters.
+    last = F.max(F.struct("call_no", "called_at", "outcome", "n_ok", "n_failed", "n_warnings"))
     return (ends.groupBy("run_id", F.col("step_ref").alias("step_no")).agg(last.alias("e"))
-            .select("run_id", "step_no", "e.*").withColumnRenamed("called_at", "ended_at"))
+            .select("run_id", "step_no", "e.*").drop("call_no").withColumnRenamed("called_at", "ended_at"))
 
 
 def step_log(calls: DataFrame) -> DataFrame:

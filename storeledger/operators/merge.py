@@ -26,24 +26,21 @@ def as_of_literal(as_of: dt.datetime | None) -> Column:
     return F.lit(stamp).cast("timestamp_ntz")
 
 
-def checked_keys(src: DataFrame, keys: list[str], what: str = "source") -> DataFrame:
-    """Fail the job when a key is NULL or repeated in ``src``.
+def checked_keys(src: DataFrame, keys: list[str], present: str, what: str = "source") -> DataFrame:
+    """Add the column ``present``, true in every row; fail the job when a key is NULL or repeated in ``src``.
 
-    The count runs as a window partitioned by the key, so the following join
-    on the same key reuses that partitioning instead of shuffling again. The
-    check replaces the key columns themselves, so the optimizer cannot prune it.
+    The count runs as a window partitioned by the key, and the key columns stay
+    as they are, so a join on the key reuses that partitioning instead of
+    shuffling again. The caller must read ``present``, or the check is pruned.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     bad_null = reduce(or_, [F.col(k).isNull() for k in keys])
     label = ", ".join(keys)
-    out = src.withColumn("__key_rows", n)
-    for k in keys:
-        out = out.withColumn(k, F.when(bad_null, F.raise_error(F.lit(f"NULL key ({label}) in {what}")))
-                             .when(F.col("__key_rows") > 1,
-                                   F.raise_error(F.concat(F.lit(f"repeated key ({label}) in {what}: "),
-                                                          F.col(k).cast("string"))))
-                             .otherwise(F.col(k)))
-    return out.drop("__key_rows")
+    repeated = F.concat(F.lit(f"repeated key ({label}) in {what}: "), F.concat_ws(", ", *[F.col(k).cast("string") for k in keys]))
+    return (src.withColumn("__key_rows", n)
+            .withColumn(present, F.when(bad_null, F.raise_error(F.lit(f"NULL key ({label}) in {what}")).cast("boolean"))
+                        .when(F.col("__key_rows") > 1, F.raise_error(repeated).cast("boolean")).otherwise(F.lit(True)))
+            .drop("__key_rows"))
 
 
 def _changed(attrs: list[str], null_safe: bool) -> Column:
@@ -89,7 +86,7 @@ def sync_dimension(
     """
     stamp = as_of_literal(as_of)
     insert_attrs = attrs if insert_attrs is None else insert_attrs
-    s = checked_keys(src.select(*keys, *attrs), keys).withColumn(_SRC, F.lit(True)).alias("s")
+    s = checked_keys(src.select(*keys, *attrs), keys, _SRC).alias("s")
     d = dim.select(*keys, *attrs, *AUDIT_COLUMNS).withColumn(_DIM, F.lit(True)).alias("d")
     joined = d.join(s, on=keys, how="full_outer")
 
@@ -139,7 +136,7 @@ def upsert(
     A presence flag decides, not ``coalesce``, so a NULL in the source overwrites.
     """
     values = [c for c in src.columns if c not in keys]
-    s = (checked_keys(src, keys) if check_keys else src).withColumn(_SRC, F.lit(True)).alias("s")
+    s = (checked_keys(src, keys, _SRC) if check_keys else src.withColumn(_SRC, F.lit(True))).alias("s")
     t = target.select(*keys, *values).withColumn(_DIM, F.lit(True)).alias("t")
     joined = t.join(s, on=keys, how="full_outer")
     in_src = F.col(f"s.{_SRC}").isNotNull()
@@ -150,6 +147,6 @@ def upsert(
     return joined.select(*cols)
 
 
-def action_counts(df: DataFrame, action: str = "action") -> list[Column]:
+def action_counts(action: str = "action") -> list[Column]:
     """Aggregate expressions counting each sync action, for ``observe`` or ``agg``."""
     return [F.count_if(F.col(action) == a).alias(f"n_{a}") for a in ("insert", "update", "retire", "keep")]

@@ -37,7 +37,7 @@ def write_with_quarantine(ctx: LoadContext, table: str, df: DataFrame, reason: C
     counts = obs.get
     ctx.logger.end(step, "Fin", n_ok=counts["n_kept"], n_failed=counts["n_quarantined"], n_warnings=0,
                    params=f"read={counts['n_read']}")
-    ctx.warehouse.publish(table, path)
+    ctx.warehouse.publish({table: path})
     return path, counts
 
 

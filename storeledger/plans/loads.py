@@ -26,8 +26,12 @@ class LoadContext:
 
     @classmethod
     def for_session(cls, spark: SparkSession, run_id: int | None = None, name: str = "warehouse") -> "LoadContext":
-        warehouse = Warehouse.from_session(spark, name)
-        return cls(warehouse, StepLogger(spark, warehouse.location("load_calls"), run_id))
+        return cls.in_warehouse(Warehouse.from_session(spark, name), run_id)
+
+    @classmethod
+    def in_warehouse(cls, warehouse: Warehouse, run_id: int | None = None) -> "LoadContext":
+        """A run of its own, or the one with ``run_id`` again."""
+        return cls(warehouse, StepLogger(warehouse.spark, warehouse.location("load_calls"), run_id))
 
 
 def publish_sync(ctx: LoadContext, table: str, next_state: DataFrame, procedure: str,
@@ -36,7 +40,7 @@ def publish_sync(ctx: LoadContext, table: str, next_state: DataFrame, procedure:
     inserted, updated and retired counts on the step's end call."""
     step = ctx.logger.start(procedure, params)
     obs = Observation(f"{table}_sync")
-    observed = next_state.observe(obs, *action_counts(next_state), F.count(F.lit(1)).alias("n_rows"))
+    observed = next_state.observe(obs, *action_counts(), F.count(F.lit(1)).alias("n_rows"))
     out = ctx.warehouse.write_new(observed.drop("action"), table)
     m = obs.get
     ctx.logger.end(step, "Fin", n_ok=m["n_rows"], n_failed=0, n_warnings=0,

@@ -37,7 +37,9 @@ WITH starts AS (
   FROM step_calls WHERE call_kind = 'start'),
 ends AS (
   SELECT run_id, step_ref, called_at AS ended_at, outcome, n_ok, n_failed, n_warnings FROM (
-    SELECT *, row_number() OVER (PARTITION BY run_id, step_ref ORDER BY call_no DESC, called_at DESC) AS pick
+    SELECT *, row_number() OVER (PARTITION BY run_id, step_ref
+      ORDER BY call_no DESC, called_at DESC, outcome DESC NULLS LAST, n_ok DESC NULLS LAST, n_failed DESC NULLS LAST,
+               n_warnings DESC NULLS LAST) AS pick
     FROM step_calls WHERE call_kind = 'end' AND step_ref IS NOT NULL) WHERE pick = 1),
 steps AS (
   SELECT s.run_id, s.step_no, s.started_at, s.procedure_name, s.params, e.ended_at,

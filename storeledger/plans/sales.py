@@ -61,16 +61,15 @@ def load_sales_fact(spark: SparkSession, sf_dir: str, fact_path: str | None = No
     """
     ctx = ctx or LoadContext.for_session(spark)
     src = Sources(spark, sf_dir)
-    read_obs, write_obs = Observation("sales_read"), Observation("fact_written")
-    sales = src.sale_rows.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    fact = facts.sales_fact(sales, src.calendar_days, src.model_master, src.code_lists, src.store_master)
+    counters = Observation("sales_outcomes")
+    # Rows are classified and counted on their way into the fact, so the log costs no further scan.
+    keys = facts.counted_sale_keys(*fact_inputs(src), by=()).observe(counters, *facts.outcome_counters())
     path = fact_path or ctx.warehouse.new_location("fact_sales")
     step = ctx.logger.start("load_sales_fact", f"replace_months={replace_months}")
-    write_sales_fact(fact.observe(write_obs, F.count(F.lit(1)).alias("n")), path, replace_months)
-    ctx.logger.end(step, "Fin", n_ok=write_obs.get["n"], n_failed=0, n_warnings=0,
-                   params=f"read={read_obs.get['n']};written={write_obs.get['n']}")
+    write_sales_fact(facts.counted_fact(keys), path, replace_months)
+    ctx.logger.end(step, "Fin", **counters.get)
     if fact_path is None:
-        ctx.warehouse.publish("fact_sales", path)
+        ctx.warehouse.publish({"fact_sales": path})
     return spark.read.parquet(path).select(*facts.FACT_KEYS, "units", "revenue")
 
 

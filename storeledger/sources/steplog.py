@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.sources.tables import SCHEMAS
-from storeledger.sources.warehouse import read_if_exists
+from storeledger.sources.warehouse import append_rows, read_if_exists
 
 
 def _now() -> dt.datetime:
@@ -33,7 +33,7 @@ class StepLogger:
     def __init__(self, spark: SparkSession, path: str, run_id: int | None = None):
         self.spark = spark
         self.path = path
-        self.run_id = int(run_id) if run_id is not None else int(time.time() * 1000)
+        self.run_id = int(run_id) if run_id is not None else time.time_ns() // 1000
         self.next_call = 0
         self.next_step = 0
         existing = self._run_calls()
@@ -49,8 +49,7 @@ class StepLogger:
         row = (self.run_id, self.next_call, kind, _now(), step_ref, procedure, params,
                outcome, n_ok, n_failed, n_warnings)
         self.next_call += 1
-        (self.spark.createDataFrame([row], SCHEMAS["step_calls"])
-         .coalesce(1).write.mode("append").partitionBy("run_id").parquet(self.path))
+        append_rows(self.spark, self.path, [row], SCHEMAS["step_calls"], ("run_id",))
 
     def _run_calls(self) -> DataFrame | None:
         run_dir = f"{self.path}/run_id={self.run_id}"
@@ -70,6 +69,10 @@ class StepLogger:
         self._append("end", step_ref=step_no, params=params, outcome=outcome,
                      n_ok=n_ok, n_failed=n_failed, n_warnings=n_warnings)
 
+    def entry_id(self, step_no: int) -> int:
+        """The id under which a step's errors are recorded. A run has fewer than 1,000 steps."""
+        return self.run_id * 1000 + step_no
+
     def calls(self) -> DataFrame:
         """This run's calls."""
         existing = self._run_calls()

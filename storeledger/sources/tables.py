@@ -168,6 +168,12 @@ class Sources:
         self.source_dir = source_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def with_tables(self, **tables: DataFrame) -> Sources:
+        """The same folder with some tables taken from elsewhere, such as one day's delivery."""
+        out = Sources(self.spark, self.source_dir)
+        out._cache.update(self._cache, **{name: check_schema(df, name) for name, df in tables.items()})
+        return out
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -12,10 +12,12 @@ import datetime as dt
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,9 +45,21 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def append_rows(spark: SparkSession, path: str, rows: list[tuple], schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
+    """Append a few rows made by a job itself, as one file for each partition folder.
+
+    They go to Spark as an Arrow table, which needs no Python worker.
+    """
+    columns = zip(*rows)
+    arrow = pa.table([pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, schema)], names=schema.names)
+    spark.createDataFrame(arrow).coalesce(1).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 _VERSIONS_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("run_id", T.LongType()),
 ])
 
 
@@ -74,24 +88,26 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.publish(table, path)
+        self.publish({table: path})
         return self.spark.read.parquet(path)
 
-    def _versions(self, table: str) -> str:
-        return f"{self.location('_published')}/table_name={table}"
-
-    def publish(self, table: str, path: str) -> None:
-        """Record ``path`` as the current version of ``table`` (one small file per table's index)."""
+    def publish(self, paths: dict[str, str], run_id: int | None = None) -> None:
+        """Make ``paths`` the current versions of their tables, all at once: they are recorded in one file."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (self.spark.createDataFrame([(path, now)], _VERSIONS_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self._versions(table)))
+        rows = [(table, path, now, run_id) for table, path in paths.items()]
+        append_rows(self.spark, self.location("_versions"), rows, _VERSIONS_SCHEMA)
 
-    def current_path(self, table: str) -> str | None:
-        versions = read_if_exists(self.spark, self._versions(table))
+    def versions(self, of: Column | None = None) -> dict[str, str]:
+        """The latest path of every table, among the versions for which ``of`` holds."""
+        versions = read_if_exists(self.spark, self.location("_versions"))
         if versions is None:
-            return None
-        row = versions.orderBy(F.col("published_at").desc(), F.col("path").desc()).first()
-        return None if row is None else row["path"]
+            return {}
+        latest = (versions if of is None else versions.where(of)).groupBy("table_name").agg(
+            F.max_by("path", F.struct("published_at", "path")).alias("path"))
+        return {r["table_name"]: r["path"] for r in latest.collect()}
+
+    def current_path(self, table: str) -> str | None:
+        return self.versions(F.col("table_name") == table).get(table)
 
     def current(self, table: str) -> DataFrame | None:
         path = self.current_path(table)

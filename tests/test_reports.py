@@ -1,6 +1,7 @@
 """Reports over the whole tables: return scores, store segments and kinds of errors."""
 
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -38,12 +39,12 @@ def test_segments_have_one_schema_for_any_number_of_stores(spark, sf001):
 def test_a_failing_step_stops_the_load_and_leaves_its_whole_error(spark):
     message = "faulty list " + "y" * 300
 
-    def fail(ctx):
+    def fail(tables):
         raise ValueError(message)
 
-    ctx = LoadContext.for_session(spark, name="failing-load")
+    ctx = LoadContext.for_session(spark, name=f"failing-load/{uuid.uuid4().hex}")
     later = []
     with pytest.raises(ValueError):
-        nightly.run_nightly(ctx, [nightly.NightlyStep("bad", fail), nightly.NightlyStep("later", later.append)])
+        nightly.run_nightly(ctx, [nightly.NightlyStep("bad", "a", fail), nightly.NightlyStep("later", "b", later.append)])
     assert not later
-    assert spark.read.parquet(ctx.warehouse.location("run_errors")).first()["error_text"] == message
+    assert [tuple(r) for r in nightly.run_outcomes(ctx).collect()] == [(0, "bad", "Error", message)]
