@@ -260,3 +260,30 @@ def min_support_for(n_baskets: Column | int, floor: int = 5, share: float = 0.00
     if isinstance(n_baskets, int):
         return max(floor, math.ceil(share * n_baskets))
     return F.greatest(F.lit(floor), F.ceil(n_baskets * F.lit(share)))
+
+
+def model_lifecycle(sales: DataFrame, calendar: DataFrame, models: DataFrame, code_lists: DataFrame,
+                    stores: DataFrame) -> DataFrame:
+    """When each model sold: first and last day, the days by whose end half and nine tenths were sold, peak month.
+
+    Counts sold units of the rows that the sales fact counts, without returns. They are added up by day
+    first, so the running totals of a model have no more rows than it has days, however much it sold.
+    """
+    days = (sales.where("units > 0").join(date_lookup(calendar), "date_id")
+            .groupBy("model_id", "store_id", "date_id", "month_id").agg(F.sum("units").alias("units"))
+            .join(store_lookup(stores, code_lists), "store_id", "left_semi")
+            .groupBy("model_id", "date_id", "month_id").agg(F.sum("units").alias("units")))
+    model = Window.partitionBy("model_id")
+    sold = F.sum("units").over(model.orderBy("date_id"))
+    running = (days.withColumn("sold", sold).withColumn("total", F.sum("units").over(model))
+               .withColumn("in_month", F.sum("units").over(Window.partitionBy("model_id", "month_id"))))
+    lives = running.groupBy("model_id").agg(
+        F.max("total").alias("units_sold"), F.min("date_id").alias("first_sold"),
+        F.min(F.when(F.col("sold") * 2 >= F.col("total"), F.col("date_id"))).alias("half_sold_on"),
+        F.min(F.when(F.col("sold") * 10 >= F.col("total") * 9, F.col("date_id"))).alias("most_sold_on"),
+        F.max("date_id").alias("last_sold"),
+        F.min(F.struct((-F.col("in_month")).alias("n"), "month_id"))["month_id"].alias("peak_month"))
+    counted = lives.join(model_lookup(models, code_lists), "model_id", "left_semi")
+    return models.select("model_id").join(counted, "model_id", "left").select(
+        "model_id", F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"), "first_sold", "half_sold_on",
+        "most_sold_on", "last_sold", F.col("peak_month").cast("int").alias("peak_month"))

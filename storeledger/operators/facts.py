@@ -80,6 +80,11 @@ def sales_fact(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     return _finish_measures(fact.select(*FACT_KEYS, "units", "revenue"))
 
 
+def added_facts(rows: DataFrame) -> DataFrame:
+    """One row for each key of fact rows that count different sales."""
+    return _finish_measures(rows.groupBy(*FACT_KEYS).agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+
+
 def model_standing(models: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Every model with its family, its fabric (listed code, else '0') and why its sales drop (``model_fault``)."""
     families = codes.families(code_lists).select("family_id", F.lit(True).alias("__listed"))

@@ -232,3 +232,21 @@ def sales_grain_counts(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     counted = per_key.join(mdl, "model_id").join(geo, "store_id")
     return (counted.select(*FACT_KEYS, (F.col("n") * F.col("z")).cast("bigint").alias("n_rows"))
             .orderBy(F.col("n_rows").desc(), *FACT_KEYS))
+
+
+def dimension_orphans(fact: DataFrame, dimension_keys: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows and measures that a join with a dimension loses, per missing key.
+
+    ``dimension_keys`` holds, for each dimension, its one-column table of keys; the fact has the same column.
+    The fact is read once and added up by each of its keys, so only distinct keys meet the dimensions.
+    """
+    keys = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(df.columns[0]).cast("string").alias("key_value"))
+        for name, df in dimension_keys.items()])).alias("k")
+    totals = fact.select(keys, "units", "revenue").groupBy("k.dimension", "k.key_value").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+    listed = reduce(DataFrame.unionAll, [
+        df.select(F.lit(name).alias("dimension"), F.col(df.columns[0]).cast("string").alias("key_value"))
+        for name, df in dimension_keys.items()])
+    return totals.join(listed, ["dimension", "key_value"], "left_anti")

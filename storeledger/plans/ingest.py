@@ -2,9 +2,9 @@
 with a reason, write the rest partitioned for the loads that read them.
 
 Each ingest reads its input once: kept and quarantined rows are written in one
-pass, partitioned by ``status`` first, so ``<table>/status=kept`` is the clean
-table (partitioned further by month or day) and every other ``status=<reason>``
-folder holds quarantined rows with their reason. Counts are observed during
+pass to folders of their own, which are published at once as two tables,
+``<table>`` and ``<table>_quarantine``. Both are partitioned by month or day;
+quarantined rows have their reason in ``status``. Counts are observed during
 that write and logged on the step's end call.
 """
 
@@ -17,7 +17,8 @@ from storeledger.operators import facts, quality
 from storeledger.plans.loads import LoadContext
 from storeledger.sources.tables import Sources
 
-KEPT = "kept"
+KEPT, QUARANTINED = "kept", "quarantined"
+PART = "__part"
 
 
 def write_with_quarantine(ctx: LoadContext, table: str, df: DataFrame, reason: Column,
@@ -33,16 +34,19 @@ def write_with_quarantine(ctx: LoadContext, table: str, df: DataFrame, reason: C
         F.count_if(status != KEPT).alias("n_quarantined"))
     path = ctx.warehouse.new_location(table)
     step = ctx.logger.start(procedure)
-    out.write.mode("errorifexists").partitionBy("status", *partition_by).parquet(path)
+    parts = [PART, *partition_by]
+    out = out.withColumn(PART, F.when(status == KEPT, KEPT).otherwise(QUARANTINED))
+    out.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(path)
     counts = obs.get
     ctx.logger.end(step, "Fin", n_ok=counts["n_kept"], n_failed=counts["n_quarantined"], n_warnings=0,
                    params=f"read={counts['n_read']}")
-    ctx.warehouse.publish({table: path})
+    written = {table: (KEPT, "n_kept"), f"{table}_quarantine": (QUARANTINED, "n_quarantined")}
+    ctx.warehouse.publish({name: f"{path}/{PART}={part}" for name, (part, count) in written.items() if counts[count]})
     return path, counts
 
 
 def kept_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(f"{path}/status={KEPT}").drop("status")
+    return spark.read.parquet(path).where(F.col(PART) == KEPT).drop("status", PART)
 
 
 def ingest_sale_rows(spark: SparkSession, sf_dir: str, ctx: LoadContext | None = None) -> DataFrame:

@@ -58,6 +58,24 @@ def publish_table(ctx: LoadContext, table: str, df: DataFrame, procedure: str, p
     return out
 
 
+def write_by_month(ctx: LoadContext, tables: dict[str, DataFrame], month: str, procedure: str) -> dict[str, DataFrame]:
+    """Write tables that belong together to new locations, divided by ``month``, and publish them at once.
+
+    What was published before stays whole until then, so a rerun after a stop leaves no doubled months.
+    """
+    step = ctx.logger.start(procedure)
+    paths, counts = {name: ctx.warehouse.new_location(name) for name in tables}, {}
+    for name, rows in tables.items():
+        counted = Observation(name)
+        write_partitioned(rows.observe(counted, F.count(F.lit(1)).alias("n")), paths[name], [month])
+        counts[name] = counted.get["n"]
+    ctx.warehouse.publish(paths)
+    ctx.logger.end(step, "Fin", n_ok=next(iter(counts.values())), params=";".join(f"{k}={v}" for k, v in counts.items()))
+    # The declared columns hold even where a table without rows left no files to read them from.
+    return {name: ctx.warehouse.spark.read.schema(rows.schema).parquet(paths[name]).select(*rows.columns)
+            for name, rows in tables.items()}
+
+
 def write_sales_fact(fact: DataFrame, path: str, replace_months: bool = False) -> None:
     """Write the fact partitioned by month.
 

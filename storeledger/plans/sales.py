@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.operators import analytics, facts
+from storeledger.operators import analytics, facts, quality
+from storeledger.plans.dimensions import SOURCES
 from storeledger.plans.loads import LoadContext, write_sales_fact
 from storeledger.sources.tables import Sources
 
@@ -375,3 +376,53 @@ def approx_top_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sale_rows_sample(spark: SparkSession, sf_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Exactly ceil(1%) of each store's rows in each month, drawn uniformly."""
     return analytics.sample_sale_rows(Sources(spark, sf_dir).sale_rows, fraction, seed)
+
+
+def fact_dimension_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales that disappear from a report which joins the fact with freshly loaded dimensions."""
+    src = Sources(spark, sf_dir)
+    keys = {name: source(src).select(f"{name}_id") for name, source in SOURCES.items()}
+    keys["store"] = quality.single_zone_stores(src.store_master, src.code_lists).select("store_id")
+    return quality.dimension_orphans(sales_fact_of(spark, sf_dir), keys)
+
+
+FACT_DIMENSION_ORPHANS_SQL = _LOOKUPS_SQL + """
+, zones AS (SELECT s.store_id, UNNEST(s.zone_codes) AS zone FROM store_master s),
+dims AS (
+  SELECT 'month' AS dimension, CAST(month_id AS VARCHAR) AS key_value FROM calendar_days
+  UNION SELECT list_name, code FROM code_lists WHERE list_name IN ('country', 'province', 'family', 'fabric')
+  UNION SELECT 'model', CAST(model_id AS VARCHAR) FROM model_master
+  UNION SELECT 'store', CAST(store_id AS VARCHAR) FROM zones z
+        JOIN code_lists c ON c.list_name = 'zone' AND c.code = z.zone GROUP BY store_id HAVING COUNT(*) = 1),
+used AS (
+  SELECT UNNEST([{'dimension': 'month', 'key_value': CAST(month_id AS VARCHAR)},
+                 {'dimension': 'country', 'key_value': country_id},
+                 {'dimension': 'province', 'key_value': province_id},
+                 {'dimension': 'store', 'key_value': CAST(store_id AS VARCHAR)},
+                 {'dimension': 'family', 'key_value': family_id},
+                 {'dimension': 'fabric', 'key_value': fabric_id},
+                 {'dimension': 'model', 'key_value': CAST(model_id AS VARCHAR)}]) AS k, units, revenue FROM fact)
+SELECT k.dimension AS dimension, k.key_value AS key_value, COUNT(*) AS n_rows, CAST(SUM(units) AS BIGINT) AS units,
+       CAST(SUM(revenue) AS DECIMAL(28,2)) AS revenue
+FROM used WHERE NOT EXISTS (SELECT 1 FROM dims d WHERE d.dimension = k.dimension AND d.key_value = k.key_value)
+GROUP BY ALL
+"""
+
+
+def model_sales_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """First and last sale of every model, when half and most of it was sold, and its best month."""
+    return analytics.model_lifecycle(*fact_inputs(Sources(spark, sf_dir)))
+
+
+MODEL_SALES_LIFECYCLE_SQL = _LOOKUPS_SQL + """
+, days AS (SELECT model_id, date_id, month_id, SUM(units) AS u FROM counted WHERE units > 0 GROUP BY ALL),
+run AS (SELECT *, SUM(u) OVER (PARTITION BY model_id ORDER BY date_id) AS sold, SUM(u) OVER (PARTITION BY model_id) AS total,
+               SUM(u) OVER (PARTITION BY model_id, month_id) AS in_month FROM days),
+peak AS (SELECT model_id, month_id FROM run QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY in_month DESC, month_id) = 1)
+SELECT m.model_id, CAST(COALESCE(MAX(r.total), 0) AS BIGINT) AS units_sold, MIN(r.date_id) AS first_sold,
+       MIN(r.date_id) FILTER (WHERE 2 * r.sold >= r.total) AS half_sold_on,
+       MIN(r.date_id) FILTER (WHERE 10 * r.sold >= 9 * r.total) AS most_sold_on, MAX(r.date_id) AS last_sold,
+       ANY_VALUE(p.month_id) AS peak_month
+FROM model_master m LEFT JOIN run r ON r.model_id = m.model_id LEFT JOIN peak p ON p.model_id = m.model_id
+GROUP BY m.model_id
+"""

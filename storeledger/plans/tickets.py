@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.operators import analytics, facts, quality
+from storeledger.functions.expressions import year_month
+from storeledger.operators import analytics, facts, pos_sales, quality
+from storeledger.operators.profile import profile_tables
+from storeledger.plans.loads import LoadContext, write_by_month
 from storeledger.sources.tables import RAW_TABLES, Sources
 from storeledger.sources.warehouse import Warehouse, create_table
 
@@ -268,3 +271,52 @@ WHERE table_name IN ('sale_rows', 'calendar_days', 'code_lists', 'model_master',
                      'pos_ticket_lines', 'item_variants', 'item_names', 'step_calls', 'run_log', 'run_errors')
   AND upper(column_name) LIKE '%ID%' AND upper(table_name) LIKE '%SALE%'
 """
+
+
+def load_pos_sales_fact(spark: SparkSession, sf_dir: str, ctx: LoadContext | None = None) -> DataFrame:
+    """Monthly point-of-sale sales of each item and shop; lines without a header go to a table of their own."""
+    src = Sources(spark, sf_dir)
+    lines = pos_sales.orphan_lines(src.pos_ticket_heads, src.pos_ticket_lines).withColumn("op_month", year_month("op_date"))
+    fact = pos_sales.pos_sales_fact(src.pos_ticket_heads, src.pos_ticket_lines, src.code_lists)
+    return write_by_month(ctx or LoadContext.for_session(spark), {"fact_pos_sales": fact, "pos_lines_without_header": lines},
+                          "op_month", "load_pos_sales_fact")["fact_pos_sales"]
+
+
+_POS_FACT_SQL = """
+WITH counted AS (
+  SELECT DISTINCT l.* FROM pos_ticket_lines l
+  WHERE EXISTS (SELECT 1 FROM pos_ticket_heads h WHERE h.store_no = l.store_no AND h.ticket_no = l.ticket_no
+                AND h.op_date = l.op_date)),
+pos_fact AS (
+  SELECT CAST(year(c.op_date) * 100 + month(c.op_date) AS INTEGER) AS op_month, s.parent_code AS country_code,
+         s.kind AS store_type, c.store_no, c.model_code, c.size_code, c.color_code,
+         COUNT(DISTINCT (c.ticket_no, c.op_date)) AS n_tickets, CAST(SUM(c.units) AS BIGINT) AS units,
+         CAST(SUM(c.line_amount) AS DECIMAL(28,2)) AS amount
+  FROM counted c LEFT JOIN code_lists s
+    ON s.list_name = 'pos_shop' AND s.code = '0001' || printf('%04d', c.store_no)
+  GROUP BY ALL)
+"""
+
+LOAD_POS_SALES_FACT_SQL = _POS_FACT_SQL + "SELECT * FROM pos_fact"
+
+
+def size_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the units of each product section and shop type are spread over sizes."""
+    src = Sources(spark, sf_dir)
+    return pos_sales.size_curves(pos_sales.pos_sales_fact(src.pos_ticket_heads, src.pos_ticket_lines, src.code_lists))
+
+
+SIZE_CURVES_SQL = _POS_FACT_SQL + """
+, sizes AS (SELECT substr(model_code, 1, 2) AS section, store_type, size_code, CAST(SUM(units) AS BIGINT) AS units
+            FROM pos_fact WHERE model_code <> '03000000' GROUP BY ALL),
+totals AS (SELECT *, SUM(units) OVER (PARTITION BY section, store_type) AS total FROM sizes)
+SELECT section, store_type, size_code, units,
+       CASE WHEN total > 0 THEN CAST(units AS DOUBLE) / CAST(total AS DOUBLE) END AS share
+FROM totals
+"""
+
+
+def profile_raw_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values and text lengths of every column of the raw tables."""
+    src = Sources(spark, sf_dir)
+    return profile_tables({name: getattr(src, name) for name in RAW_TABLES})

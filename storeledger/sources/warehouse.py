@@ -106,6 +106,12 @@ class Warehouse:
             F.max_by("path", F.struct("published_at", "path")).alias("path"))
         return {r["table_name"]: r["path"] for r in latest.collect()}
 
+    def last_run(self, of: Column) -> int:
+        """The largest run id among the versions for which ``of`` holds; -1 if there is none."""
+        versions = read_if_exists(self.spark, self.location("_versions"))
+        largest = None if versions is None else versions.where(of).agg(F.max("run_id")).first()[0]
+        return -1 if largest is None else largest
+
     def current_path(self, table: str) -> str | None:
         return self.versions(F.col("table_name") == table).get(table)
 

@@ -12,6 +12,7 @@ loses nor double-counts rows.
   it. The current result is the newest row per key across batches.
 * Row-by-row results (stream-static joins) use the Parquet file sink, whose
   commit log makes them exactly-once.
+* The sales fact is one current table. A batch changes only the months it touches.
 * The step log needs a run's earlier calls to number its steps, so each batch
   stores its calls and recomputes the step log of the runs it touched.
 """
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from storeledger.functions.expressions import line_revenue, year_month
 from storeledger.operators import facts, logs, quality
+from storeledger.sources.parts import PartedTable
 from storeledger.sources.tables import Sources, read_stream
 from storeledger.sources.warehouse import Warehouse
 
@@ -82,31 +84,26 @@ def run_aggregate(stream: DataFrame, paths: StreamPaths,
 
 # --- the sales fact ------------------------------------------------------------
 
-def sales_grain_stream(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Running units and revenue per (month, store, model) of a sale-row stream."""
-    return facts.sales_by_month_store_model(sales, calendar)
-
-
 def stream_sales_fact(spark: SparkSession, sf_dir: str, paths: StreamPaths | None = None,
-                      files_per_batch: int | None = None) -> DataFrame:
+                      files_per_batch: int | None = None, arrivals_dir: str | None = None) -> DataFrame:
     """The monthly sales fact kept current as sale rows arrive, late rows updating old months.
 
-    The stream holds per-(month, store, model) sums; each batch joins only its
-    changed rows to the model and store lookups to produce fact rows.
+    Each batch is added up to fact rows and merged into the months it touches, so the table holds one
+    version of every row and the stream needs no state. ``arrivals_dir`` is where sale_rows.parquet
+    arrives, if not beside the lookup tables in ``sf_dir``.
     """
     paths = paths or StreamPaths.fresh(spark, "sales_fact")
     src = Sources(spark, sf_dir)
-    sales = read_stream(spark, sf_dir, "sale_rows", files_per_batch)
-    models, stores = facts.model_lookup(src.model_master, src.code_lists), facts.store_lookup(
-        src.store_master, src.code_lists)
+    lookups = src.calendar_days, src.model_master, src.code_lists, src.store_master
+    table = PartedTable(Warehouse(spark, paths.output), "fact_sales", "month_id")
 
-    def to_fact(grain: DataFrame) -> DataFrame:
-        rows = grain.join(models, "model_id").join(stores, "store_id")
-        return rows.select(*facts.FACT_KEYS, F.col("units").cast("bigint"),
-                           F.col("revenue").cast(facts.REVENUE_TYPE))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.change(facts.sales_fact(batch, *lookups), facts.added_facts, batch_id)
 
-    run_aggregate(sales_grain_stream(sales, src.calendar_days), paths, to_fact)
-    return latest_per_key(spark, paths.output, facts.FACT_KEYS, [*facts.FACT_KEYS, "units", "revenue"])
+    sales = read_stream(spark, arrivals_dir or sf_dir, "sale_rows", files_per_batch)
+    run_until_caught_up(sales.writeStream.foreachBatch(add), paths)
+    current = table.read()
+    return facts.sales_fact(src.sale_rows.limit(0), *lookups) if current is None else current
 
 
 # --- the step log --------------------------------------------------------------

@@ -8,6 +8,10 @@ from storeledger.plans import ingest, reports, runs, sales, tickets
 from storeledger.streaming import jobs as streams
 
 CASES = {
+    "load_pos_sales_fact": (tickets.load_pos_sales_fact, tickets.LOAD_POS_SALES_FACT_SQL),
+    "size_curves": (tickets.size_curves, tickets.SIZE_CURVES_SQL),
+    "fact_dimension_orphans": (sales.fact_dimension_orphans, sales.FACT_DIMENSION_ORPHANS_SQL),
+    "model_sales_lifecycle": (sales.model_sales_lifecycle, sales.MODEL_SALES_LIFECYCLE_SQL),
     "load_sales_fact": (sales.load_sales_fact, sales.LOAD_SALES_FACT_SQL),
     "incremental_sales_fact": (sales.incremental_sales_fact, sales.INCREMENTAL_SALES_FACT_SQL),
     "dropped_sales_report": (sales.dropped_sales_report, sales.DROPPED_SALES_REPORT_SQL),
@@ -65,7 +69,8 @@ def test_matches_sql(spark, sf001, name):
     assert_same(job(spark, sf001), sql, sf001)
 
 
-ODD_CASES = ["load_sales_fact", "dropped_sales_report", "sales_load_outcome_counts", "lines_per_ticket",
+ODD_CASES = ["load_pos_sales_fact", "size_curves", "fact_dimension_orphans", "model_sales_lifecycle",
+             "load_sales_fact", "dropped_sales_report", "sales_load_outcome_counts", "lines_per_ticket",
              "duplicate_ticket_headers", "ticket_total_mismatch", "build_step_log", "error_report",
              "constraint_violations", "build_item_catalog", "unknown_line_items", "sales_grain_counts",
              "stream_distinct_sale_rows", "stream_lines_per_ticket"]

@@ -47,8 +47,10 @@ def test_sales_fact_stream_survives_a_restart(spark, sf001, landing):
     land(sale_rows.where(F.col("loaded_at") > F.lit(cut)), root, "sale_rows", 2)
     out = streams.stream_sales_fact(spark, root, paths, files_per_batch=1)
     assert rows(out) == rows(sales.sales_fact_of(spark, sf001))
-    batches = spark.read.parquet(paths.output).select("batch_id").distinct().count()
-    assert batches >= 4
+    versions = spark.read.parquet(f"{paths.output}/_versions")
+    assert versions.select("run_id").distinct().count() >= 4
+    # A batch leaves the months alone that it has no rows for.
+    assert versions.groupBy("run_id").count().agg(F.min("count")).first()[0] < versions.select("table_name").distinct().count()
 
 
 def test_step_log_stream_with_calls_out_of_order(spark, sf001, landing):
