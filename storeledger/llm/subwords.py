@@ -22,14 +22,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storeledger.llm.tables import read
 
-#: A worker remembers the tokens of so many different words, of at most so many characters, then starts anew.
-REMEMBERED_WORDS = 500_000
+#: A worker remembers the tokens of one to two times so many different words, of at most so many characters.
+REMEMBERED_WORDS = 250_000
 REMEMBERED_CHARS = 64
 _NO_MERGE = 1 << 60
 
@@ -119,21 +120,34 @@ class WordEncoder:
 
 
 class _Remembered(dict):
-    """Results of ``compute`` by text; bounded in number and in the length of a text."""
+    """Results of ``compute`` for the texts asked for most lately; bounded in number and in the length of a text."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, text: str) -> tuple[int, ...]:
-        ids = tuple(self.compute(text))
+        ids = self.older.pop(text, None)
+        if ids is None:
+            ids = tuple(self.compute(text))
         if len(text) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[text] = ids
         return ids
 
 
+def _latin_words(definition: dict) -> regex.Pattern | None:
+    """The file's own word pattern, if all that it does to Latin letters is to lower their case."""
+    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"]
+    steps = [n["type"] for n in normalizer.get("normalizers", ())], [p["type"] for p in splitter.get("pretokenizers", ())]
+    if steps != (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]):
+        return None
+    return regex.compile(splitter["pretokenizers"][0]["pattern"]["Regex"])
+
+
 class TextEncoder:
     """Token ids of texts, as the library gives them without adding special tokens.
 
@@ -148,6 +162,8 @@ class TextEncoder:
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.latin_words = _latin_words(json.loads(definition))
+        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         self.words = _Remembered(self._word)
         self.chunks = _Remembered(self._chunk)
 
@@ -159,6 +175,10 @@ class TextEncoder:
         for part in self.at_special.split(chunk) if self.at_special else (chunk,):
             if part in self.special:
                 yield self.special[part]
+            elif self.latin_words and part.isprintable() and max(part, default="") < "\u0250":
+                # The library takes ten times as long to split a short text.
+                for word in self.latin_words.findall(part.lower()):
+                    yield from self.words["".join(map(self.symbols.get, word.encode()))]
             elif part:
                 for word, _ in self.split(self.normalise(part)):
                     yield from self.words[word]
@@ -182,7 +202,7 @@ class TokenDecoder:
         self.characters = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: Iterable[int]) -> str:
-        data = self.between.join([self.pieces[i] for i in ids])
+        data = self.between.join(map(self.pieces.__getitem__, ids))
         if data and self.started:
             data = self.between + data
         self.started = self.started or bool(data)
@@ -232,18 +252,28 @@ def _pieces(definition: str, readable: bool) -> dict[int, bytes]:
     return readable_pieces(definition) if readable else listed_pieces(definition)
 
 
+def _encode(texts: pa.Array, definition: str) -> pa.ListArray:
+    encode_text = _encoder(definition).encode
+    offsets, parts = [0], [np.empty(0, np.int32)]
+    for value in texts.to_pylist():
+        parts.append(np.fromiter(encode_text(value), np.int32) if value else parts[0])
+        offsets.append(offsets[-1] + len(parts[-1]))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts)))
+
+
+def _decode(lists: pa.ListArray, definition: str, readable: bool) -> pa.Array:
+    pieces = _pieces(definition, readable)
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    texts = []
+    for start, end, valid in zip(ends, ends[1:], lists.is_valid()):
+        decoder = TokenDecoder(pieces, b"" if readable else b" ")
+        texts.append(decoder.feed(values[start:end].tolist() if valid.as_py() else ()) + decoder.finish())
+    return pa.array(texts, pa.string())
+
+
 def encoded(text: Column, definition: str) -> Column:
     """The token ids of a text column as ``array<int>``; no tokens for NULL and for texts without words."""
-    def encode(texts: pa.Array) -> pa.Array:
-        encode_text = _encoder(definition).encode
-        offsets, parts = [0], []
-        for value in texts.to_pylist():
-            ids = np.fromiter(encode_text(value), np.int32) if value else np.empty(0, np.int32)
-            parts.append(ids)
-            offsets.append(offsets[-1] + len(ids))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts or [[]]), pa.int32()))
-
-    return F.arrow_udf(encode, "array<int>")(text)
+    return F.arrow_udf(lambda texts: _encode(texts, definition), "array<int>")(text)
 
 
 def decoded(ids: Column, definition: str, readable: bool = True) -> Column:
@@ -252,15 +282,19 @@ def decoded(ids: Column, definition: str, readable: bool = True) -> Column:
     ``readable`` gives words between blanks. Otherwise tokens are spelled as in the vocabulary, with a
     blank between them, which is what the library returns for a file without a decoder.
     """
-    def decode(lists: pa.Array) -> pa.Array:
-        pieces = _pieces(definition, readable)
-        texts = []
-        for tokens in lists:
-            decoder = TokenDecoder(pieces, b"" if readable else b" ")
-            texts.append(decoder.feed(tokens.values.to_numpy() if tokens.is_valid else ()) + decoder.finish())
-        return pa.array(texts, pa.string())
+    return F.arrow_udf(lambda lists: _decode(lists, definition, readable), "string")(ids)
+
+
+def round_trip(text: Column, definition: str, readable: bool = True) -> Column:
+    """``encoded`` and ``decoded`` in one struct of ``ids`` and ``text``.
+
+    Spark would encode a second time for a column that is decoded from encoded ids.
+    """
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, definition)
+        return pa.StructArray.from_arrays([ids, _decode(ids, definition, readable)], names=["ids", "text"])
 
-    return F.arrow_udf(decode, "string")(ids)
+    return F.arrow_udf(both, "ids array<int>, text string")(text)
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -272,8 +306,8 @@ def tokenizer_definition(path: str | None = None) -> str:
 def document_tokens(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Number and hash of every document's tokens, and the hash of the text they decode to."""
     definition = tokenizer_definition(tokenizer_path)
-    tokens = read(spark, source_dir, "documents").select("doc_id", encoded(F.col("text"), definition).alias("ids"))
-    return tokens.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), definition, readable=False), 256).alias("decoded_sha256"))
+    tokens = read(spark, source_dir, "documents").select(
+        "doc_id", round_trip(F.col("text"), definition, readable=False).alias("t"))
+    return tokens.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join("t.ids", " "), 256).alias("ids_sha256"),
+                         F.sha2("t.text", 256).alias("decoded_sha256"))
