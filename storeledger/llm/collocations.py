@@ -13,6 +13,7 @@ and how often the most frequent longer phrase around it does.
 from __future__ import annotations
 
 import functools
+import itertools
 import operator
 import zlib
 from collections import defaultdict
@@ -47,7 +48,7 @@ _STRIPES = "lang string, prefix string, slice int, next array<string>, n array<l
 
 
 class _Frequent(dict):
-    """Whether a phrase of one language may be frequent, by the filter's bits."""
+    """Whether a phrase of one language may be frequent, by the filter's bits. Remembers those that may."""
 
     def __init__(self, bits: bytes, lang: str):
         super().__init__()
@@ -56,10 +57,12 @@ class _Frequent(dict):
 
     def __missing__(self, phrase: bytes) -> bool:
         at = xxhash.xxh64_intdigest(self.lang + phrase, 42) % FILTER_BITS
+        if not self.bits[at >> 3] >> (at & 7) & 1:
+            return False
         if len(self) >= REMEMBERED_PHRASES:
             self.clear()
-        self[phrase] = found = bool(self.bits[at >> 3] >> (at & 7) & 1)
-        return found
+        self[phrase] = True
+        return True
 
 
 def frequent_bits(phrases: DataFrame) -> bytes:
@@ -126,12 +129,12 @@ def stripes_of(texts: DataFrame, length: int, bits: bytes | None, slices: dict[t
                             stripe[word] += 1
                         continue
                     phrases = words
-                    for further in range(1, length):
-                        phrases = [b"%b %b" % pair for pair in zip(phrases, words[further:])]
-                    keep = [known[p] for p in phrases]
-                    for prefix, first, last, word in zip(phrases, keep, keep[1:], words[length:]):
-                        if first and last:
-                            of_lang[prefix][word] += 1
+                    if length > 1:
+                        phrases = list(map(b" ".join, zip(*(words[start:] for start in range(length)))))
+                    keep = list(map(known.__getitem__, phrases))
+                    both = map(operator.and_, keep, keep[1:])
+                    for prefix, word in itertools.compress(zip(phrases, words[length:]), both):
+                        of_lang[prefix][word] += 1
                 if held >= HELD_WORDS:
                     yield _batch(stripes, slices)
                     stripes.clear()
