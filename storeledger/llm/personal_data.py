@@ -166,9 +166,11 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
 
     cleaned = F.aggregate(F.array_sort(F.concat("base", "terms")), start, replace,
                           lambda state: F.concat(state["done"], F.substr("text", state["at"] + 1, F.length("text"))))
-    found = find_personal_data(docs)
+    # The spans take the names base and terms; columns of docs with these names step aside meanwhile.
+    held = [f"__given_{n}" if c.lower() in ("base", "terms") else c for n, c in enumerate(docs.columns)]
+    found = find_personal_data(docs.toDF(*held))
     return found.withColumn("text", F.when(F.size("base") + F.size("terms") > 0, cleaned).otherwise(F.col("text"))).select(
-        *(F.col(f"`{c}`") for c in docs.columns))
+        *(F.col(f"`{c}`") for c in held)).toDF(*docs.columns)
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
