@@ -67,8 +67,10 @@ def load_sales_fact(spark: SparkSession, sf_dir: str, fact_path: str | None = No
     keys = facts.counted_sale_keys(*fact_inputs(src), by=()).observe(counters, *facts.outcome_counters())
     path = fact_path or ctx.warehouse.new_location("fact_sales")
     step = ctx.logger.start("load_sales_fact", f"replace_months={replace_months}")
-    write_sales_fact(facts.counted_fact(keys), path, replace_months)
-    ctx.logger.end(step, "Fin", **counters.get)
+    written = Observation("fact_written")
+    write_sales_fact(facts.counted_fact(keys).observe(written, F.count(F.lit(1)).alias("n")), path, replace_months)
+    counts = counters.get
+    ctx.logger.end(step, "Fin", **counts, params=f"read={counts['n_ok'] + counts['n_failed']};written={written.get['n']}")
     if fact_path is None:
         ctx.warehouse.publish({"fact_sales": path})
     return spark.read.parquet(path).select(*facts.FACT_KEYS, "units", "revenue")
