@@ -287,3 +287,28 @@ def model_lifecycle(sales: DataFrame, calendar: DataFrame, models: DataFrame, co
     return models.select("model_id").join(counted, "model_id", "left").select(
         "model_id", F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"), "first_sold", "half_sold_on",
         "most_sold_on", "last_sold", F.col("peak_month").cast("int").alias("peak_month"))
+
+
+#: Part of a country's revenue, in percent, below which a model still is in class A or B.
+ABC_LIMITS = {"A": 80, "B": 95}
+
+
+def abc_classes(fact: DataFrame) -> DataFrame:
+    """Models of each country ranked by revenue and classed by what the better ones bring in together.
+
+    A model is in the first class whose limit the models before it stay under, so the one that crosses a limit
+    belongs to the better class. Models without positive revenue are in class C. The fact is summed
+    to one row per country and model first; only those rows are ranked.
+    """
+    sums = fact.groupBy("country_id", "model_id").agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+    country = Window.partitionBy("country_id")
+    ranked = country.orderBy(F.col("revenue").desc_nulls_last(), "model_id")
+    earns = F.col("revenue") > 0
+    rows = (sums.withColumn("sales_rank", F.row_number().over(ranked).cast("bigint"))
+            .withColumn("running", F.sum("revenue").over(ranked.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("total", F.sum(F.when(earns, F.col("revenue"))).over(country)))
+    under = {name: earns & ((F.col("running") - F.col("revenue")) * 100 < F.col("total") * limit) for name, limit in ABC_LIMITS.items()}
+    return rows.select(
+        "country_id", "model_id", "revenue", "sales_rank",
+        F.when(under["A"], "A").when(under["B"], "B").otherwise("C").alias("class"),
+        F.when(earns, F.col("running").cast("double") / F.col("total").cast("double")).alias("cumulative_share"))

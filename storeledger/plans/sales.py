@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import analytics, facts, quality
 from storeledger.plans.dimensions import SOURCES
 from storeledger.plans.loads import LoadContext, write_sales_fact
+from storeledger.sources.parts import PartedTable
 from storeledger.sources.tables import Sources
 
 
@@ -79,56 +80,49 @@ def load_sales_fact(spark: SparkSession, sf_dir: str, fact_path: str | None = No
 DEFAULT_WATERMARK = dt.datetime(2004, 7, 1)
 
 
-def touched_months(sales: DataFrame, calendar: DataFrame, watermark: dt.datetime) -> DataFrame:
-    """Months (by the calendar) of sale rows loaded after ``watermark``."""
-    return (sales.where(F.col("loaded_at") > F.lit(watermark).cast("timestamp_ntz"))
-            .select("date_id").distinct()
-            .join(facts.date_lookup(calendar), "date_id").select("month_id").distinct())
+FACT_BY_MONTH = "fact_sales_by_month"
+_EPOCH = dt.datetime(1970, 1, 1)
+_MICROSECOND = dt.timedelta(microseconds=1)
 
 
-def incremental_fact(src: Sources, watermark: dt.datetime) -> DataFrame:
-    sales, calendar, models, code_lists, stores = fact_inputs(src)
-    months = touched_months(sales, calendar, watermark)
-    # All rows of a touched month count, whatever their load time; the month
-    # list is tiny, so the semi-join filters the sale rows map-side.
-    in_months = (sales.join(facts.date_lookup(calendar), "date_id")
-                 .join(months, "month_id", "left_semi").drop("month_id"))
-    return facts.sales_fact(in_months, calendar, models, code_lists, stores)
+def _timestamp(value: dt.datetime) -> Column:
+    return F.lit(value).cast("timestamp_ntz")
 
 
-def refresh_sales_fact(spark: SparkSession, sf_dir: str, fact_path: str, watermark: dt.datetime | None = None,
-                       ctx: LoadContext | None = None) -> DataFrame:
-    """Replace, in the stored fact at ``fact_path``, the months touched by rows
-    loaded after the watermark, then commit the largest ``loaded_at`` read as
-    the next watermark.
+def arrivals_after(src: Sources, watermark: dt.datetime) -> tuple[list[int], dt.datetime | None]:
+    """The months (by the calendar) of sale rows loaded after ``watermark``, and the latest load among those rows."""
+    arrived = (src.sale_rows.where(F.col("loaded_at") > _timestamp(watermark)).groupBy("date_id")
+               .agg(F.max("loaded_at").alias("latest")).join(facts.date_lookup(src.calendar_days), "date_id", "left")
+               .groupBy("month_id").agg(F.max("latest").alias("latest")).collect())
+    return [r["month_id"] for r in arrived if r["month_id"] is not None], max((r["latest"] for r in arrived), default=None)
 
-    With no ``watermark`` the last committed one is used (``DEFAULT_WATERMARK``
-    before the first refresh). The new watermark is committed only after the
-    months are written, so a refresh that stops part-way is simply rerun from
-    the same watermark; replacing months makes that rerun safe.
-    Returns the rebuilt months.
+
+def recorded_watermark(fact: PartedTable) -> dt.datetime | None:
+    """Up to when sale rows are in the stored fact; None before its first refresh."""
+    change = fact.last_change()
+    return None if change < 0 else _EPOCH + change * _MICROSECOND
+
+
+def refresh_sales_fact(ctx: LoadContext, src: Sources, watermark: dt.datetime | None = None,
+                       name: str = FACT_BY_MONTH) -> DataFrame:
+    """Rebuild the months of the stored fact ``name`` that rows loaded after the watermark touch; return those months.
+
+    With no ``watermark`` the fact's own recorded one is used (``DEFAULT_WATERMARK`` before its first refresh). The
+    months and the new watermark, the latest load that was read, are published together, so a refresh that
+    stops part-way has changed nothing. Rows that arrive meanwhile wait for the next refresh.
     """
-    ctx = ctx or LoadContext.for_session(spark)
-    src = Sources(spark, sf_dir)
-    if watermark is None:
-        recorded = ctx.warehouse.current("fact_watermark")
-        row = recorded.first() if recorded is not None else None
-        watermark = row["watermark"] if row is not None and row["watermark"] is not None else DEFAULT_WATERMARK
-    step = ctx.logger.start("refresh_sales_fact", f"watermark={watermark.isoformat()}")
-    rows = Observation("refresh_rows")
-    fact = incremental_fact(src, watermark)
-    write_sales_fact(fact.observe(rows, F.count(F.lit(1)).alias("n")), fact_path, replace_months=True)
-    ctx.warehouse.write_new(src.sale_rows.agg(F.max("loaded_at").alias("watermark")), "fact_watermark")
-    ctx.logger.end(step, "Fin", n_ok=rows.get["n"], n_failed=0, n_warnings=0)
-    months = touched_months(src.sale_rows, src.calendar_days, watermark)
-    return spark.read.parquet(fact_path).join(months, "month_id", "left_semi").select(
-        *facts.FACT_KEYS, "units", "revenue")
-
-
-def incremental_sales_fact(spark: SparkSession, sf_dir: str, watermark: dt.datetime = DEFAULT_WATERMARK) -> DataFrame:
-    """Rebuild the months touched since ``watermark`` into a new fact location."""
-    ctx = LoadContext.for_session(spark)
-    return refresh_sales_fact(spark, sf_dir, ctx.warehouse.new_location("fact_sales"), watermark, ctx)
+    fact = PartedTable(ctx.warehouse, name, "month_id")
+    watermark = watermark or recorded_watermark(fact) or DEFAULT_WATERMARK
+    step = ctx.logger.start("refresh_sales_fact", f"fact={name};watermark={watermark.isoformat()}")
+    months, latest = arrivals_after(src, watermark)
+    sales, calendar, *lookups = fact_inputs(src)
+    # All rows of a touched month count, whenever they were loaded. The calendar keeps the touched months only.
+    read = sales.where(F.col("loaded_at") <= _timestamp(latest or watermark))
+    rebuilt = facts.sales_fact(read, calendar.where(F.col("month_id").isin(months)), *lookups)
+    if latest is not None:
+        rebuilt = fact.replace(rebuilt, months, (latest - _EPOCH) // _MICROSECOND)
+    ctx.logger.end(step, "Fin", n_ok=rebuilt.count(), params=f"months={len(months)}")
+    return rebuilt
 
 
 INCREMENTAL_SALES_FACT_SQL = _LOOKUPS_SQL + """
@@ -428,3 +422,21 @@ SELECT m.model_id, CAST(COALESCE(MAX(r.total), 0) AS BIGINT) AS units_sold, MIN(
 FROM model_master m LEFT JOIN run r ON r.model_id = m.model_id LEFT JOIN peak p ON p.model_id = m.model_id
 GROUP BY m.model_id
 """
+
+
+def abc_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Models of each country in classes by their part in its revenue."""
+    return analytics.abc_classes(sales_fact_of(spark, sf_dir))
+
+
+ABC_MODELS_SQL = _LOOKUPS_SQL + """
+, sums AS (SELECT country_id, model_id, CAST(SUM(revenue) AS DECIMAL(28,2)) AS revenue FROM fact GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER w AS sales_rank, SUM(revenue) OVER (w ROWS UNBOUNDED PRECEDING) AS running,
+             SUM(revenue) FILTER (WHERE revenue > 0) OVER (PARTITION BY country_id) AS total
+           FROM sums WINDOW w AS (PARTITION BY country_id ORDER BY revenue DESC NULLS LAST, model_id))
+SELECT country_id, model_id, revenue, sales_rank,
+       CASE WHEN revenue IS NULL OR revenue <= 0 THEN 'C' WHEN (running - revenue) * 100 < total * 80 THEN 'A'
+            WHEN (running - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS class,
+       CASE WHEN revenue > 0 THEN CAST(running AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share
+FROM ranked
+"""

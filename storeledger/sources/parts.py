@@ -29,8 +29,26 @@ class PartedTable:
 
     def read(self) -> DataFrame | None:
         """All current parts; None before the first change."""
-        paths = self.warehouse.versions(self._of_table())
-        return self.warehouse.spark.read.parquet(*paths.values()) if paths else None
+        paths = [p for p in self.warehouse.versions(self._of_table()).values() if p]
+        return self.warehouse.spark.read.parquet(*paths) if paths else None
+
+    def last_change(self) -> int:
+        """The id of the latest change; -1 before the first one."""
+        return self.warehouse.last_run(self._of_table())
+
+    def replace(self, rows: DataFrame, parts: list, change_id: int) -> DataFrame:
+        """Put ``rows`` in the place of all that ``parts`` held; return them as written.
+
+        A part without new rows is empty from then on. The id is recorded even if no part changes.
+        """
+        path = self.warehouse.new_location(self.name)
+        self._write(rows.withColumn("__part", F.col(self.part)), path)
+        written = self.warehouse.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        # One value for each part, such as the months of a fact.
+        filled = {r[0] for r in written.select(self.part).distinct().collect()}
+        paths = {f"{self.name}/{value}": f"{path}/__part={value}" if value in filled else None for value in parts}
+        self.warehouse.publish({**paths, f"{self.name}/": None}, change_id)
+        return written
 
     def change(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], change_id: int) -> None:
         """Replace the touched parts by ``merge`` of their present rows and the new ones, given as one DataFrame.
@@ -38,7 +56,7 @@ class PartedTable:
         Changes come with rising ids. One that was published before is not made again, so a caller that
         stopped without knowing whether its last change was complete just repeats it.
         """
-        if self.warehouse.last_run(self._of_table()) >= change_id:
+        if self.last_change() >= change_id:
             return
         spark = self.warehouse.spark
         arrived = self.warehouse.new_location(f"{self.name}_arrived")
@@ -50,7 +68,7 @@ class PartedTable:
         if not touched:
             return
         stored = self.warehouse.versions(self._of_table())
-        present = [stored[name] for value in touched if (name := f"{self.name}/{value}") in stored]
+        present = [stored[name] for value in touched if (name := f"{self.name}/{value}") in stored and stored[name]]
         both = new.drop("__part")
         if present:
             both = spark.read.parquet(*present).unionByName(both)

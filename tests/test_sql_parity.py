@@ -4,7 +4,7 @@ on the odd copy (nulls, repeated rows, repeated keys)."""
 import pytest
 from support import assert_same
 
-from storeledger.plans import ingest, reports, runs, sales, tickets
+from storeledger.plans import discovery, ingest, reports, runs, sales, tickets
 from storeledger.streaming import jobs as streams
 
 CASES = {
@@ -13,7 +13,8 @@ CASES = {
     "fact_dimension_orphans": (sales.fact_dimension_orphans, sales.FACT_DIMENSION_ORPHANS_SQL),
     "model_sales_lifecycle": (sales.model_sales_lifecycle, sales.MODEL_SALES_LIFECYCLE_SQL),
     "load_sales_fact": (sales.load_sales_fact, sales.LOAD_SALES_FACT_SQL),
-    "incremental_sales_fact": (sales.incremental_sales_fact, sales.INCREMENTAL_SALES_FACT_SQL),
+    "abc_models": (sales.abc_models, sales.ABC_MODELS_SQL),
+    "match_items_to_models": (discovery.match_items_to_models, discovery.MATCH_ITEMS_TO_MODELS_SQL),
     "dropped_sales_report": (sales.dropped_sales_report, sales.DROPPED_SALES_REPORT_SQL),
     "sales_load_outcome_counts": (sales.sales_load_outcome_counts, sales.SALES_LOAD_OUTCOME_COUNTS_SQL),
     "sales_by_month_country": (sales.sales_by_month_country, sales.SALES_BY_MONTH_COUNTRY_SQL),
@@ -69,7 +70,8 @@ def test_matches_sql(spark, sf001, name):
     assert_same(job(spark, sf001), sql, sf001)
 
 
-ODD_CASES = ["load_pos_sales_fact", "size_curves", "fact_dimension_orphans", "model_sales_lifecycle",
+ODD_CASES = ["abc_models", "match_items_to_models",
+             "load_pos_sales_fact", "size_curves", "fact_dimension_orphans", "model_sales_lifecycle",
              "load_sales_fact", "dropped_sales_report", "sales_load_outcome_counts", "lines_per_ticket",
              "duplicate_ticket_headers", "ticket_total_mismatch", "build_step_log", "error_report",
              "constraint_violations", "build_item_catalog", "unknown_line_items", "sales_grain_counts",
