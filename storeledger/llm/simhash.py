@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.linking import connected_components
-from storeledger.llm.tables import read, stored
+from storeledger.llm.tables import read, stored, text_key, unused_name
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -132,13 +132,22 @@ def similar_documents(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFram
 
 
 def drop_similar(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row of ``docs`` for each component: that of the least doc_id, of rows that repeat it any one.
+    """One row of ``docs`` for each component: that of the least doc_id, and of the least text key where ids are shared.
 
-    A row without a doc_id goes, as it can't stand for others.
+    Rows are judged by their text alone, so unlike texts stay whether their ids are missing, shared or neither. A row
+    without an id stands for others only if none of them has one. Of rows that repeat id and text any one stays.
     """
-    kept = (similar_documents(docs.where("doc_id is not null"), distance).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key(F.col("text")).alias("key"))
+    prints = with_fingerprints(docs.select("doc_id", "text"), "print").groupBy("print").agg(F.min(row).alias("row"))
+    prints = stored(prints, "document-fingerprints")
+    linked = link_fingerprints(prints, distance)
+    kept = (prints.join(linked, prints["print"] == linked["node"], "left")
+            .groupBy(F.coalesce("component", "print")).agg(F.min("row").alias("row")))
+    key, kept_id, kept_key = (unused_name(docs, n) for n in ("text_key", "kept_id", "kept_key"))
+    kept = kept.select(F.col("row.doc_id").alias(kept_id), F.col("row.key").alias(kept_key))
+    same = (F.col(key) == F.col(kept_key)) & F.col("doc_id").eqNullSafe(F.col(kept_id))
+    return (docs.withColumn(key, text_key(F.col("text"))).join(kept, same, "left_semi")
+            .dropDuplicates(["doc_id", key]).drop(key))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

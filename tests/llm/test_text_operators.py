@@ -68,6 +68,14 @@ def test_one_similar_document_stays(spark):
     assert simhash.drop_similar(docs(spark, [])).count() == 0
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    rng = random.Random(14)
+    a, b, c, d = (sentence(rng, 200) for _ in range(4))
+    rows = [(None, a), (1, b), (1, c), (1, c), (None, d), (7, d), (None, a)]
+    found = simhash.drop_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in found.collect()) == sorted([(0, a), (1, b), (1, c), (7, d)])
+
+
 def test_repeated_lines_go(spark):
     rng = random.Random(4)
     line, other, third = (sentence(rng, 20) for _ in range(3))
