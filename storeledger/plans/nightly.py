@@ -23,6 +23,7 @@ from storeledger.operators import facts, logs
 from storeledger.operators.merge import AUDIT_COLUMNS, action_counts
 from storeledger.plans.dimensions import SOURCES
 from storeledger.plans.loads import LoadContext
+from storeledger.sources.buckets import bucket_count, bucketed_location, read_table, write_buckets
 from storeledger.sources.tables import SCHEMAS, Sources
 from storeledger.sources.warehouse import append_rows, read_if_exists
 
@@ -41,7 +42,15 @@ class RunTables:
     def before(self, table: str, like: DataFrame) -> DataFrame:
         """The table as it was when the run began; without rows, and with the columns of ``like``, if there was none."""
         path = self.stored.get(table)
-        return self.spark.read.parquet(path) if path else like.where(F.lit(False))
+        return read_table(self.spark, path) if path else like.where(F.lit(False))
+
+    def buckets(self, table: str) -> int:
+        """In how many buckets the table is stored, or will be if it isn't yet."""
+        return bucket_count(self.stored.get(table)) or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def arriving(self, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """``rows`` divided as the bucketed ``table`` is, so that only they are shuffled when the two are merged."""
+        return rows.repartition(self.buckets(table), *keys)
 
     def current(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.fresh.get(table) or self.stored[table])
@@ -65,11 +74,14 @@ class NightlyStep:
     counters: Callable[[], list[Column]] = _row_count
     table_rows: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows)
     partition_by: tuple[str, ...] = ()
+    in_buckets: bool = False  # of the keys
 
 
-def _merge_step(job: str, table: str, keys: list[str], build: Callable[[RunTables], DataFrame]) -> NightlyStep:
-    """A step whose rows carry the action that a merge took."""
-    return NightlyStep(job, table, build, keys, lambda: [*_row_count(), *action_counts()], lambda rows: rows.drop("action"))
+def _merge_step(job: str, table: str, keys: list[str], build: Callable[[RunTables], DataFrame],
+                in_buckets: bool = False) -> NightlyStep:
+    """A step whose rows carry the action that a merge took. Tables that grow are best kept in buckets."""
+    return NightlyStep(job, table, build, keys, lambda: [*_row_count(), *action_counts()], lambda rows: rows.drop("action"),
+                       in_buckets=in_buckets)
 
 
 def warehouse_steps(src: Sources, as_of: dt.datetime) -> list[NightlyStep]:
@@ -77,11 +89,15 @@ def warehouse_steps(src: Sources, as_of: dt.datetime) -> list[NightlyStep]:
     no_dates = [F.lit(None).cast("timestamp_ntz").alias(c) for c in AUDIT_COLUMNS]
 
     def dimension(name: str) -> NightlyStep:
+        keys, in_buckets = dims.DIMENSIONS[name].keys, name == "model"
+
         def build(tables: RunTables) -> DataFrame:
             source = SOURCES[name](src)
+            if in_buckets:
+                source = tables.arriving(f"dim_{name}", source, keys)
             stored = tables.before(f"dim_{name}", source.select("*", *no_dates))
             return dims.sync_named(name, stored, source, as_of, with_action=True)
-        return _merge_step(f"sync_{name}_dim", f"dim_{name}", dims.DIMENSIONS[name].keys, build)
+        return _merge_step(f"sync_{name}_dim", f"dim_{name}", keys, build, in_buckets)
 
     def stores(tables: RunTables) -> DataFrame:
         none = src.store_master.select(*dims.STORE_COLUMNS[:-1], F.lit(None).cast("string").alias("zone_name"), *no_dates)
@@ -93,11 +109,11 @@ def warehouse_steps(src: Sources, as_of: dt.datetime) -> list[NightlyStep]:
                                        src.store_master, by=())
 
     def prices(tables: RunTables) -> DataFrame:
-        fresh = facts.unpivot_prices(src.model_master)
+        fresh = tables.arriving("fact_prices", facts.unpivot_prices(src.model_master), facts.PRICE_KEYS)
         return facts.merge_prices(tables.before("fact_prices", fresh), fresh, with_action=True)
 
     def summary(tables: RunTables) -> DataFrame:
-        fresh = facts.summarize_fact(tables.current("fact_sales"))
+        fresh = tables.arriving("sales_summary", facts.summarize_fact(tables.current("fact_sales")), facts.SUMMARY_KEYS)
         return facts.upsert_summary(tables.before("sales_summary", fresh), fresh, with_action=True)
 
     return [
@@ -105,8 +121,8 @@ def warehouse_steps(src: Sources, as_of: dt.datetime) -> list[NightlyStep]:
         _merge_step("sync_store_dim", "dim_store", ["store_id"], stores),
         NightlyStep("load_sales_fact", "fact_sales", sale_keys, facts.FACT_KEYS, facts.outcome_counters,
                     facts.counted_fact, ("month_id",)),
-        _merge_step("merge_price_fact", "fact_prices", facts.PRICE_KEYS, prices),
-        _merge_step("upsert_sales_summary", "sales_summary", facts.SUMMARY_KEYS, summary),
+        _merge_step("merge_price_fact", "fact_prices", facts.PRICE_KEYS, prices, in_buckets=True),
+        _merge_step("upsert_sales_summary", "sales_summary", facts.SUMMARY_KEYS, summary, in_buckets=True),
         NightlyStep("build_item_catalog", "item_catalog",
                     lambda tables: facts.item_catalog(src.item_variants, src.item_names)),
     ]
@@ -131,7 +147,11 @@ def _load(ctx: LoadContext, step: NightlyStep, tables: RunTables) -> dict:
     if step.partition_by:
         rows = rows.hint("rebalance", *step.partition_by)
     path = run_location(ctx, step.table)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*step.partition_by).parquet(path)
+    if step.in_buckets:
+        path = bucketed_location(path, step.keys, tables.buckets(step.table))
+        write_buckets(rows, path)
+    else:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*step.partition_by).parquet(path)
     ctx.warehouse.publish({step.table: path}, ctx.logger.run_id)
     tables.fresh[step.table] = path
     return counted.get

@@ -118,3 +118,16 @@ def test_dimension_sync_shuffles_each_side_once(spark, src):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_stored_models_are_not_shuffled(spark, src, first_night):
+    tables = nightly.RunTables(LoadContext.in_warehouse(first_night.warehouse))
+    source = tables.arriving("dim_model", dims.model_source(src.model_master), ["model_id"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(dims.sync_named("model", tables.before("dim_model", source), source, NIGHTS[1]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The one exchange is that of the rows that arrive.
+    assert text.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in text
