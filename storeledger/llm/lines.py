@@ -1,8 +1,8 @@
 """Removal of repeated lines, exact and fuzzy, from documents.
 
-Each distinct line gets a MinHash sketch: the least hashes of its character
-shingles. Lines that share two of them meet, are compared by the exact Jaccard
-similarity of all their shingles, and join one component if it is high enough.
+Each distinct line gets a MinHash signature of its character shingles, cut into
+bands. Lines with an equal band meet. Those whose exact Jaccard similarity over
+all shingles is high enough join one component.
 Short lines are compared exactly, and blank ones stay.
 The first line of each component stays; the others go.
 """
@@ -20,26 +20,43 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 #: Shorter lines are the same only if they are equal: near ones arise by chance.
 MIN_CHARS = 30
-SKETCH = 5
-#: The sketch looks at longer shingles, from the start of a word to the end of the next
-#: one. Those of fewer characters are common to many lines and come in only if others are too few.
-LONG_SHINGLE = 13
-#: Where a line has fewer words, its sketch is of shingles that start at any character.
-MIN_WORDS = 4
+#: A band is this many hashes in a row. At a similarity of 0.8 two lines share one of the bands with
+#: a probability of 0.96, at 0.5 of 0.22.
+BANDS = 8
+BAND_ROWS = 5
+#: Signatures of long lines look only at shingles that start with these characters, about a fifth in Latin scripts.
+#: Lines of a length between the two bounds have both signatures, so similar lines always have one kind in common.
+SAMPLED_STARTS = r"048DHLPTXdhlptx\x{100}-\x{10FFFF}"
+SAMPLED_FROM = 120
+WHOLE_BELOW = 150
+BAND_NAMES = [f"{kind}{i}" for kind in ("whole", "sampled") for i in range(BANDS)]
+#: Bits of the filter of lines that meet others: 16 MB, whatever the number of lines.
+FILTER_BITS = 1 << 27
+#: 64-bit words of the parity sketch that rules out unlike pairs.
+PARITY_WORDS = 4
 _SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
+_SAMPLED_SHINGLES = rf"(?s)(?=([{SAMPLED_STARTS}].{{{SHINGLE - 1}}}))"
 
 
-def _sketch(line: Column) -> Column:
-    words = F.split(line, " ")
+def with_bands(lines: DataFrame) -> DataFrame:
+    """``lines`` with the columns BAND_NAMES, NULL where a line has no such band.
 
-    def hashed(word: Column, following: Column) -> Column:
-        # Long shingles have a negative number, which comes first.
-        is_long = F.length(word) + F.length(following) >= LONG_SHINGLE - 1
-        return F.shiftrightunsigned(F.xxhash64(word, following), 1) - F.when(is_long, F.lit((1 << 63) - 1)).otherwise(0)
+    The hashes of a line's shingles are sorted into a ring. A band holds the first
+    ones from a fixed point on, which are the least under an order of their own.
+    """
+    points = [F.lit(-(1 << 63) + i * ((1 << 64) // BANDS)) for i in range(BANDS)]
+
+    def ring(pattern: str, wanted: Column) -> Column:
+        found = F.regexp_extract_all(F.when(wanted, F.col("line")), F.lit(pattern), F.lit(1))
+        return F.sort_array(F.array_distinct(F.concat(F.transform(found, lambda s: F.xxhash64(s)), F.array(*points))))
 
-    anywhere = F.transform(F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1)), lambda s: F.xxhash64(s))
-    hashes = F.when(F.size(words) >= MIN_WORDS, F.zip_with(words, F.slice(words, 2, 1 << 30), hashed)).otherwise(anywhere)
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+    chars = F.length("line")
+    hashed = lines.select("*", ring(_SHINGLES, (chars >= MIN_CHARS) & (chars < WHOLE_BELOW)).alias("whole"),
+                          ring(_SAMPLED_SHINGLES, chars >= SAMPLED_FROM).alias("sampled"))
+    rings = hashed.select(*lines.columns, *(F.concat(k, F.slice(k, 1, BAND_ROWS)).alias(k) for k in ("whole", "sampled")))
+    bands = [F.when(F.col(kind).isNotNull(), F.xxhash64(F.lit(i), F.slice(kind, F.array_position(kind, point).cast("int") + 1, BAND_ROWS)))
+             for kind in ("whole", "sampled") for i, point in enumerate(points)]
+    return rings.select(*lines.columns, *(b.alias(name) for b, name in zip(bands, BAND_NAMES)))
 
 
 def _lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
@@ -49,52 +66,75 @@ def _lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
             .where((F.length("line") >= least_chars) & F.col("line").rlike(r"\S")))
 
 
-def _joined(pairs: DataFrame, shingles: DataFrame, column: str) -> DataFrame:
-    """The pairs (a, b) with how many values of ``column`` their lines have, and how many in common."""
-    sets = shingles.select("id", column)
-    return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-            .withColumn("all", F.size("of_a") + F.size("of_b") - F.col("common")).select("a", "b", "common", "all"))
+def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose id is in ``wanted``; a filter of fixed size keeps most others out of the shuffle."""
+    bit = F.pmod("id", F.lit(FILTER_BITS))
+    bits = (wanted.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
+            .groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")))
+    position = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, (position % 8).cast("int")).bitwiseAND(1) == 1
+    likely = lines.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "bucket").where(is_set)
+    return likely.select(*lines.columns).join(wanted, "id", "left_semi")
+
+
+def _parity(shingles: str) -> list[Column]:
+    """Bits that tell whether an odd number of shingles fell on them, in words parity0, parity1 and so on."""
+    def word(i: int) -> Column:
+        own = F.filter(shingles, lambda s: F.pmod(s, F.lit(PARITY_WORDS)) == i)
+        flip = lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(s, 8).bitwiseAND(63)))
+        return F.aggregate(own, F.lit(0).cast("long"), flip)
+    return [word(i).alias(f"parity{i}") for i in range(PARITY_WORDS)]
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether two lines can have the required similarity. No similar pair fails.
+
+    Each bit that differs stands for at least one shingle that only one of the lines has.
+    """
+    differing = sum((F.bit_count(F.col(f"{a}parity{i}").bitwiseXOR(F.col(f"{b}parity{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    n_a, n_b = F.col(f"{a}size"), F.col(f"{b}size")
+    return F.greatest(differing, F.abs(n_a - n_b)) * (1 + MIN_SIMILARITY) <= (n_a + n_b) * (1 - MIN_SIMILARITY) + 1e-6
+
+
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.toDF(*(prefix + c for c in df.columns))
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose lines have the required Jaccard similarity."""
-    # An eighth of the shingles rules most pairs out; the bound is three deviations below what similar lines share.
-    likely = _joined(pairs, shingles, "sample").where(F.col("common") + 3 >= (MIN_SIMILARITY - 0.2) * F.col("all"))
-    return _joined(likely.select("a", "b"), shingles, "shingles").where(F.col("common") >= MIN_SIMILARITY * F.col("all")).select("a", "b")
+    sets = shingles.select("id", "shingles")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+            .where(common >= MIN_SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
 def link_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, component) of lines with a similar other one.
 
-    ``lines`` has one row for each distinct line: id, its number of characters
-    and its sketch in s0, s1 and so on. ``texts`` has id and line, each at
-    least once. Lines that meet are first compared with the least one at their
-    meeting place. Only lines still apart are then compared with each other, so
-    a large group of copies is never listed in pairs.
+    ``lines`` has one row for each distinct line: id and its bands. ``texts``
+    has id and line, each at least once. Lines that meet are first compared
+    with the least one at their meeting place. Only lines still apart are then
+    compared with each other, so a large group of copies is never listed in pairs.
     """
-    sketch = [F.col(f"s{i}") for i in range(SKETCH)]
-    # A line with a single shingle in its sketch meets others by that one.
-    places = F.array(F.when(sketch[1].isNull(), sketch[0]),
-                     *(F.when(sketch[j].isNotNull(), F.xxhash64(sketch[i], sketch[j])) for j in range(SKETCH) for i in range(j)))
-    spread = lines.select("id", "chars", F.explode(places).alias("place")).where("place is not null")
+    spread = lines.select("id", F.explode(F.array(*BAND_NAMES)).alias("place")).where("place is not null")
     at_place = Window.partitionBy("place")
     shared = stored(spread.withColumn("least", F.min("id").over(at_place)).withColumn("most", F.max("id").over(at_place))
-                    .where("least < most"), "line-places")
-    alike = lambda a, b: (F.col(a) >= MIN_SIMILARITY * F.col(b) - SHINGLE) & (F.col(b) >= MIN_SIMILARITY * F.col(a) - SHINGLE)
-    wanted = shared.select("id").distinct()
+                    .where("least < most").drop("most"), "line-places")
     hashed = F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(_SHINGLES), F.lit(1)), lambda s: F.hash(s)))
-    shingles = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", hashed.alias("shingles"))
-                      .withColumn("sample", F.filter("shingles", lambda s: s % 8 == 0)), "line-shingles")
-    drawn = _similar(shared.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(), shingles)
-    groups = connected_components(drawn)
-    placed = (shared.select("id", "chars", "place").join(groups, F.col("id") == F.col("node"), "left")
-              .select("id", "chars", "place", F.coalesce("component", "id").alias("component")))
+    shingles = (_among(texts, shared.select("id").distinct()).dropDuplicates(["id"]).select("id", hashed.alias("shingles")))
+    shingles = stored(shingles.select("id", "shingles", F.size("shingles").alias("size"), *_parity("shingles")), "line-shingles")
+    sketches = shingles.drop("shingles")
+    met = shared.where("id > least").select(F.col("least").alias("a_id"), F.col("id").alias("b_id")).distinct()
+    likely = (met.join(_prefixed(sketches, "a_"), "a_id").join(_prefixed(sketches, "b_"), "b_id").where(_may_be_similar("a_", "b_"))
+              .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+    groups = connected_components(_similar(likely, shingles))
+    placed = (shared.select("id", "place").join(groups, F.col("id") == F.col("node"), "left")
+              .select("id", "place", F.coalesce("component", "id").alias("component")).join(sketches, "id"))
     placed = stored(placed, "line-groups")
-    other = placed.toDF("other", "other_chars", "place", "other_component")
-    apart = (placed.join(other, "place")
-             .where((F.col("component") < F.col("other_component")) & alike("chars", "other_chars"))
-             .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct())
+    apart = (_prefixed(placed, "a_").join(_prefixed(placed, "b_"), (F.col("a_place") == F.col("b_place"))
+                                          & (F.col("a_component") < F.col("b_component")) & _may_be_similar("a_", "b_"))
+             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
     links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_similar(apart, shingles))
     return connected_components(links)
 
@@ -105,12 +145,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Of similar lines the first stays, in order of doc_id and line. Rows that
     repeat doc_id and text are one document: what stays in one stays in all.
     """
-    sketched = (_lines(docs).withColumn("sketch", F.when(F.length("line") >= MIN_CHARS, _sketch(F.col("line"))))
-                .select("doc_id", "doc", "line_no", F.xxhash64("line").alias("id"), F.length("line").alias("chars"),
-                        *(F.get("sketch", i).alias(f"s{i}") for i in range(SKETCH))))
-    lines = stored(sketched, "lines")
-    distinct = lines.groupBy("id").agg(F.min("chars").alias("chars"), *(F.min(f"s{i}").alias(f"s{i}") for i in range(SKETCH)))
-    linked = link_lines(distinct.where(F.col("chars") >= MIN_CHARS), _lines(docs, MIN_CHARS).select(F.xxhash64("line").alias("id"), "line"))
+    keyed = _lines(docs).withColumn("id", F.xxhash64("line"))
+    lines = stored(with_bands(keyed).drop("line"), "lines")
+    distinct = lines.where(F.coalesce("whole0", "sampled0").isNotNull()).groupBy("id").agg(*(F.min(b).alias(b) for b in BAND_NAMES))
+    linked = link_lines(distinct, _lines(docs, MIN_CHARS).select(F.xxhash64("line").alias("id"), "line"))
     place = F.struct("doc_id", "doc", "line_no")
     first = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     named = (first.join(linked, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")))
