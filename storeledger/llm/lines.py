@@ -33,7 +33,7 @@ BAND_NAMES = [f"{kind}{i}" for kind in ("whole", "sampled") for i in range(BANDS
 #: Bits of the filter of lines that meet others: 16 MB, whatever the number of lines.
 FILTER_BITS = 1 << 27
 #: 64-bit words of the parity sketch that rules out unlike pairs.
-PARITY_WORDS = 4
+PARITY_WORDS = 8
 _SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
 _SAMPLED_SHINGLES = rf"(?s)(?=([{SAMPLED_STARTS}].{{{SHINGLE - 1}}}))"
 
@@ -67,7 +67,7 @@ def _lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
 
 
 def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``lines`` whose id is in ``wanted``; a filter of fixed size keeps most others out of the shuffle."""
+    """The rows of ``lines`` whose id is among the distinct ones of ``wanted``; a filter of fixed size keeps most others out of the shuffle."""
     bit = F.pmod("id", F.lit(FILTER_BITS))
     bits = (wanted.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
             .groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")))
@@ -75,16 +75,26 @@ def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_set = F.call_function("shiftright", byte, (position % 8).cast("int")).bitwiseAND(1) == 1
     likely = lines.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "bucket").where(is_set)
-    return likely.select(*lines.columns).join(wanted, "id", "left_semi")
+    # A semi join would be moved ahead of the filter.
+    return likely.select(*lines.columns).join(wanted, "id")
 
 
-def _parity(shingles: str) -> list[Column]:
-    """Bits that tell whether an odd number of shingles fell on them, in words parity0, parity1 and so on."""
-    def word(i: int) -> Column:
-        own = F.filter(shingles, lambda s: F.pmod(s, F.lit(PARITY_WORDS)) == i)
-        flip = lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(s, 8).bitwiseAND(63)))
-        return F.aggregate(own, F.lit(0).cast("long"), flip)
-    return [word(i).alias(f"parity{i}") for i in range(PARITY_WORDS)]
+def _hashes(line: str) -> Column:
+    """The set of a line's shingles, as hashes."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1)), lambda s: F.hash(s)))
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """(id, size, parity0, parity1 ...): the number of shingles, and bits that tell whether an odd number fell on them."""
+    # Points in the sorted hashes part them into one range for each word; all lines have the same points.
+    points = [F.lit(-(1 << 31) + i * ((1 << 32) // PARITY_WORDS)).cast("int") for i in range(PARITY_WORDS)]
+    sets = texts.select("id", F.sort_array(F.concat(_hashes("line"), F.array(*points))).alias("hashes"))
+    at = [F.array_position("hashes", p).cast("int") for p in points] + [F.size("hashes") + 1]
+    # A shift by any number counts its lowest six bits only.
+    flip = lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), s))
+    return sets.select("id", (F.size("hashes") - PARITY_WORDS).alias("size"),
+                       *(F.aggregate(F.slice("hashes", at[i], at[i + 1] - at[i]), F.lit(0).cast("long"), flip).alias(f"parity{i}")
+                         for i in range(PARITY_WORDS)))
 
 
 def _may_be_similar(a: str, b: str) -> Column:
@@ -101,12 +111,15 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.toDF(*(prefix + c for c in df.columns))
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose lines have the required Jaccard similarity."""
-    sets = shingles.select("id", "shingles")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .where(common >= MIN_SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+    # Texts are moved, not their shingles, which take several times the room.
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    # Similarity is common / (sizes - common). The sets stand in a struct so that a filter makes them once.
+    alike = lambda s: (F.size(F.array_intersect(s["a"], s["b"])) * (1 + MIN_SIMILARITY) + 1e-6
+                       >= MIN_SIMILARITY * (F.size(s["a"]) + F.size(s["b"])))
+    sets = F.array(F.struct(_hashes("line_a").alias("a"), _hashes("line_b").alias("b")))
+    return both.where(F.exists(sets, alike)).select("a", "b")
 
 
 def link_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -121,21 +134,19 @@ def link_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     at_place = Window.partitionBy("place")
     shared = stored(spread.withColumn("least", F.min("id").over(at_place)).withColumn("most", F.max("id").over(at_place))
                     .where("least < most").drop("most"), "line-places")
-    hashed = F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(_SHINGLES), F.lit(1)), lambda s: F.hash(s)))
-    shingles = (_among(texts, shared.select("id").distinct()).dropDuplicates(["id"]).select("id", hashed.alias("shingles")))
-    shingles = stored(shingles.select("id", "shingles", F.size("shingles").alias("size"), *_parity("shingles")), "line-shingles")
-    sketches = shingles.drop("shingles")
+    met_texts = stored(_among(texts, shared.select("id").distinct()).dropDuplicates(["id"]).select("id", "line"), "line-texts")
+    sketches = stored(_sketches(met_texts), "line-sketches")
     met = shared.where("id > least").select(F.col("least").alias("a_id"), F.col("id").alias("b_id")).distinct()
     likely = (met.join(_prefixed(sketches, "a_"), "a_id").join(_prefixed(sketches, "b_"), "b_id").where(_may_be_similar("a_", "b_"))
               .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    groups = connected_components(_similar(likely, shingles))
+    groups = connected_components(_similar(likely, met_texts))
     placed = (shared.select("id", "place").join(groups, F.col("id") == F.col("node"), "left")
               .select("id", "place", F.coalesce("component", "id").alias("component")).join(sketches, "id"))
     placed = stored(placed, "line-groups")
     apart = (_prefixed(placed, "a_").join(_prefixed(placed, "b_"), (F.col("a_place") == F.col("b_place"))
                                           & (F.col("a_component") < F.col("b_component")) & _may_be_similar("a_", "b_"))
              .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_similar(apart, shingles))
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_similar(apart, met_texts))
     return connected_components(links)
 
 
