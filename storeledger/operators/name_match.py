@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 MIN_SIMILARITY = 0.8
 
 
+def word_set(name: Column) -> Column:
+    """A name's different words in lower case and in order, with one blank between them."""
+    words = F.filter(F.split(F.lower(name), r"(?U)\s+"), lambda w: w != "")
+    return F.array_join(F.array_sort(F.array_distinct(words)), " ")
+
+
 def trigrams(name: Column) -> Column:
     """The set of trigrams of a name's words, each with two blanks before and one after it, in lower case."""
     words = F.filter(F.split(F.lower(name), r"(?U)\s+"), lambda w: w != "")
@@ -25,26 +31,39 @@ def trigrams(name: Column) -> Column:
 def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """(left_id, right_id, similarity) of ids whose names are similar, by the best pair of names if one has several.
 
-    Both inputs have ``id`` and ``name``; names that are NULL or have no words match nothing. Equal
-    sets of trigrams are compared once, however many names share them.
+    Both inputs have ``id`` and ``name``; names that are NULL or have no words match nothing. Names of the
+    same words are compared once, however many ids share them. They travel as text, and their trigrams are
+    made again where two names are compared.
     """
-    sides = [df.select("id", trigrams(F.col("name")).alias("grams")).where(F.size("grams") > 0).distinct() for df in (left, right)]
-    sets = [side.select("grams").distinct() for side in sides]
-    single = sets[0].unionByName(sets[1]).select(F.explode("grams").alias("gram"))
+    sides = [df.select("id", word_set(F.col("name")).alias("words")).where("words != ''").distinct() for df in (left, right)]
+    pieces = [side.select("words").distinct().select("words", F.explode(trigrams(F.col("words"))).alias("gram")) for side in sides]
     # Numbering by rarity only decides where names meet, so any order that both sides share is right.
-    rarity = single.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets"))
+    rarity = pieces[0].unionByName(pieces[1]).groupBy("gram").agg(F.count(F.lit(1)).alias("n_names"))
+    # Spark guesses sizes as if names were not cut into pieces, and would send far too much to every task
+    # by way of the driver. Merge joins never do.
+    rarity = rarity.hint("merge")
 
     def placed(names: DataFrame) -> DataFrame:
-        n = F.size("grams")
-        ranked = (names.select("grams", F.explode("grams").alias("gram")).join(rarity, "gram")
-                  .groupBy("grams").agg(F.array_sort(F.collect_list(F.struct("n_sets", "gram"))).alias("by_rarity")))
+        # One bit for each trigram, those that fall together cancelling out: two sketches never differ in
+        # more bits than their names do in trigrams.
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("gram"), F.lit(64)))
+        ranked = names.join(rarity, "gram").groupBy("words").agg(
+            F.array_sort(F.collect_list(F.struct("n_names", "gram"))).alias("by_rarity"), F.bit_xor(bit).alias("sketch"))
+        n = F.size("by_rarity")
         least_shared = F.ceil(n * F.lit(MIN_SIMILARITY).cast("decimal(2,1)")).cast("int")
-        return ranked.select("grams", F.explode(F.slice("by_rarity", F.lit(1), n - least_shared + 1)["gram"]).alias("gram"))
-
-    a, b = placed(sets[0]).toDF("a", "gram"), placed(sets[1]).toDF("b", "gram")
-    met = a.join(b, "gram").where((F.size("a") * 5 >= F.size("b") * 4) & (F.size("b") * 5 >= F.size("a") * 4))
-    shared = F.size(F.array_intersect("a", "b"))
-    every = F.size("a") + F.size("b") - shared
-    alike = met.where(shared * 5 >= every * 4).select("a", "b", (shared / every).alias("similarity")).distinct()
-    return (alike.join(sides[0].toDF("left_id", "a"), "a").join(sides[1].toDF("right_id", "b"), "b")
+        return ranked.select(F.struct("words", n.alias("n"), "sketch").alias("name"),
+                             F.explode(F.slice("by_rarity", F.lit(1), n - least_shared + 1)["gram"]).alias("gram"))
+
+    a, b = placed(pieces[0]).toDF("a", "gram"), placed(pieces[1]).toDF("b", "gram")
+    # Of two names with a and b trigrams that share four fifths of all, at most (a + b) / 9 are in one only.
+    differing = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    met = (a.join(b.hint("merge"), "gram")
+           .where((F.col("a.n") * 5 >= F.col("b.n") * 4) & (F.col("b.n") * 5 >= F.col("a.n") * 4)
+                  & (differing * 9 <= F.col("a.n") + F.col("b.n")))
+           .groupBy(F.col("a.words").alias("a"), F.col("b.words").alias("b")).agg(F.max(F.col("a.n") + F.col("b.n")).alias("n")))
+    # The condition needs ``n``, so Spark cannot move the costly comparison before the grouping.
+    shared = F.size(F.array_intersect(trigrams(F.col("a")), trigrams(F.col("b"))))
+    alike = (met.where(shared * 9 >= F.col("n") * 4)
+             .select("a", "b", (shared / (F.col("n") - shared)).alias("similarity")))
+    return (alike.join(sides[0].toDF("left_id", "a").hint("merge"), "a").join(sides[1].toDF("right_id", "b").hint("merge"), "b")
             .groupBy("left_id", "right_id").agg(F.max("similarity").alias("similarity")))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 import os
 import tempfile
@@ -39,6 +41,13 @@ def make_spark() -> SparkSession:
     return spark
 
 
+def plan(df: DataFrame) -> str:
+    """What Spark means to do for ``df``, as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from support import plan
 
 from storeledger.operators import analytics, history
 from storeledger.operators.key_links import column_values, key_links
@@ -35,6 +36,19 @@ def test_names_match_whatever_their_order_case_and_gaps(spark):
     assert [tuple(r) for r in similar_names(left, right).collect()] == [("1", 7, 1.0)]
 
 
+def test_names_cut_into_pieces_are_not_sent_to_every_task(spark):
+    names = spark.createDataFrame([("1", "linen shirt")], "id string, name string")
+    assert "Broadcast" not in plan(similar_names(names, names))
+
+
+def test_names_match_from_four_fifths_of_their_pieces(spark):
+    # Each word of four letters has five pieces of its own, so 4 of 5 words less or more make exactly 0.8.
+    words = ["abcd", "efgh", "ijkl", "mnop", "qrst"]
+    left = spark.createDataFrame([("1", " ".join(words))], "id string, name string")
+    right = spark.createDataFrame([(1, " ".join(words[:4])), (2, " ".join(words[:3])), (3, " ".join([*words[:4], "uvwx"]))], "id bigint, name string")
+    assert [tuple(r) for r in similar_names(left, right).collect()] == [("1", 1, 0.8)]
+
+
 def test_a_version_ends_when_the_row_changes_or_leaves(spark):
     states = [[(1, "a"), (2, None)], [(1, "b"), (2, None)], [(1, "b")], [(1, "a"), (2, None)]]
     snapshots = [(dt.date(2020, 1 + n, 1), spark.createDataFrame(rows, "id int, name string")) for n, rows in enumerate(states)]
