@@ -1,33 +1,35 @@
 """Basket mining, forecasting, scoring and grouping jobs.
 
-All of them run on Spark: baskets are mined with Spark's parallel FP-Growth
-(which never lists every pair of a basket), the forecast and the return model
-are built from grouped aggregates and MLlib, store segments from MLlib k-means.
+All of them run on Spark: item sets are counted size by size where the baskets
+are, the forecast and the return model are built from grouped aggregates and
+MLlib, store segments from MLlib k-means.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import analytics, facts, quality
+from storeledger.operators.dealing import tasks_for
 from storeledger.sources.tables import Sources
 
 # --- frequent item sets --------------------------------------------------------
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
-    """(ticket key, item): the distinct model codes of each ticket, placeholder excluded."""
-    return (lines.where(F.col("model_code") != quality.PLACEHOLDER_MODEL)
-            .select(*quality.TICKET_KEY, F.col("model_code").alias("item")).distinct())
+    """(ticket key, item): the distinct model codes of each ticket, NULL for the placeholder, dealt out by ticket."""
+    item = F.when(F.col("model_code") != quality.PLACEHOLDER_MODEL, F.col("model_code"))
+    return (lines.select(*quality.TICKET_KEY, item.alias("item"))
+            .repartition(tasks_for(lines), *quality.TICKET_KEY).distinct())
 
 
 def mine_item_sets(lines: DataFrame, max_size: int = 3, floor: int = 5, share: float = 0.0002
@@ -37,22 +39,41 @@ def mine_item_sets(lines: DataFrame, max_size: int = 3, floor: int = 5, share: f
     Every distinct ticket key of the lines is a basket, also one whose only
     lines are placeholders. Returns the sets (items sorted, size, support) and
     the number of baskets.
+
+    Sets are counted size by size. A basket's items extend a set only if each is frequent together with
+    every item of it. Frequent items and pairs are few however many baskets there are, since each takes
+    its share of them, so every task gets them all and the baskets stay where they are.
     """
-    n_baskets = lines.select(*quality.TICKET_KEY).distinct().count()
+    bought = basket_items(lines)
+    n_baskets = bought.select(*quality.TICKET_KEY).distinct().count()
     min_support = analytics.min_support_for(n_baskets, floor, share)
-    baskets = basket_items(lines).groupBy(*quality.TICKET_KEY).agg(F.collect_list("item").alias("items"))
-    n_with_items = baskets.count()
-    if n_with_items == 0:
-        return lines.sparkSession.createDataFrame([], "items array<string>, size int, support bigint"), n_baskets
-    # FP-Growth takes a fraction of its own transactions; half a basket below
-    # the threshold keeps its rounding on the safe side, the filter is exact.
-    fraction = min(1.0, (min_support - 0.5) / n_with_items)
-    model = FPGrowth(itemsCol="items", minSupport=fraction).fit(baskets)
-    sets = (model.freqItemsets
-            .select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
-                    F.col("freq").cast("bigint").alias("support"))
-            .where((F.col("size") <= max_size) & (F.col("support") >= min_support)))
-    return sets, n_baskets
+
+    def frequent(found: DataFrame) -> DataFrame:
+        return found.groupBy("items").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_support)
+
+    def extended(found: DataFrame) -> DataFrame:
+        """Each set with each of the later items that may follow, and the items after that one."""
+        at = found.select("items", "later", F.posexplode("later").alias("at", "item"))
+        return at.select(F.concat("items", F.array("item")).alias("items"), "item",
+                         F.slice("later", F.col("at") + 2, F.size("later")).alias("later"))
+
+    def together(found: DataFrame, followers: DataFrame) -> DataFrame:
+        """Only those later items that form a frequent pair with the last one of the set."""
+        return found.join(followers, "item").select("items", F.array_sort(F.array_intersect("later", "followers")).alias("later"))
+
+    levels = [frequent(bought.where("item is not null").select(F.array("item").alias("items")))]
+    known = F.broadcast(levels[0].select(F.col("items")[0].alias("item")))
+    baskets = bought.join(known, "item").groupBy(*quality.TICKET_KEY).agg(F.array_sort(F.collect_list("item")).alias("later"))
+    found = extended(baskets.select(F.array().cast("array<string>").alias("items"), "later"))
+    if max_size > 1:
+        levels.append(frequent(extended(found)))
+        followers = F.broadcast(levels[1].groupBy(F.col("items")[0].alias("item")).agg(
+            F.collect_list(F.col("items")[1]).alias("followers")))
+    for size in range(3, max_size + 1):
+        found = extended(together(found, followers))
+        levels.append(frequent(extended(together(found, followers))))
+    sets = reduce(DataFrame.unionByName, levels)
+    return sets.select("items", F.size("items").alias("size"), "support"), n_baskets
 
 
 def frequent_item_sets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Reports over the whole tables: return scores, store segments and kinds of errors."""
 
 import datetime as dt
+import re
 import uuid
 
 import pytest
+from support import plan
 
+from storeledger.operators import dealing
 from storeledger.operators.facts import sales_fact
 from storeledger.plans import ingest, nightly, reports
 from storeledger.plans.loads import LoadContext
@@ -48,3 +51,24 @@ def test_a_failing_step_stops_the_load_and_leaves_its_whole_error(spark):
         nightly.run_nightly(ctx, [nightly.NightlyStep("bad", "a", fail), nightly.NightlyStep("later", "b", later.append)])
     assert not later
     assert [tuple(r) for r in nightly.run_outcomes(ctx).collect()] == [(0, "bad", "Error", message)]
+
+
+def ticket_lines(spark, baskets):
+    """Lines of one ticket for each text of one-letter models; tickets and models are made up for the tests."""
+    day = dt.date(2004, 1, 1)
+    return spark.createDataFrame([(1, n, day, i, model, None, None, 1, None) for n, basket in enumerate(baskets)
+                                  for i, model in enumerate(basket)], SCHEMAS["pos_ticket_lines"])
+
+
+def test_item_sets_of_any_size(spark):
+    lines = ticket_lines(spark, ["dcba"] * 5 + ["abc", "abb", "e"] + ["bd"] * 2)
+    sets, n_baskets = reports.mine_item_sets(lines, max_size=4)
+    assert n_baskets == 10
+    assert {"".join(r["items"]): (r["size"], r["support"]) for r in sets.collect()} == {
+        "a": (1, 7), "b": (1, 9), "c": (1, 6), "d": (1, 7), "ab": (2, 7), "ac": (2, 6), "ad": (2, 5), "bc": (2, 6), "bd": (2, 7),
+        "cd": (2, 5), "abc": (3, 6), "abd": (3, 5), "acd": (3, 5), "bcd": (3, 5), "abcd": (4, 5)}
+
+
+def test_baskets_are_dealt_to_more_tasks_as_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 2)
+    assert "ticket_no, op_date, 20)" in re.sub(r"#\d+L?", "", plan(reports.mine_item_sets(ticket_lines(spark, ["ab"] * 20))[0]))
