@@ -20,10 +20,9 @@ loses nor double-counts rows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -57,29 +56,23 @@ def run_until_caught_up(writer: DataStreamWriter, paths: StreamPaths) -> None:
         raise query.exception()
 
 
-def batch_writer(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function writing a batch's rows to its own ``batch_id`` partition."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch) if finish else batch
-        (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(path))
-    return write
+def run_totals(stream: DataFrame, paths: StreamPaths, keys: list[str], totals: list[Column], merged: list[Column]) -> DataFrame:
+    """``totals`` of all rows that ever arrived, one row per key.
 
+    Each batch stores the totals of its own rows; ``merged`` makes one of several when they are read. So the
+    stream keeps no state, however many keys there are, and a repeated batch takes the place of its first try.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(*keys).agg(*totals).withColumn(BATCH, F.lit(batch_id).cast("long")).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(paths.output))
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The newest row of every key across the batches written under ``path``."""
-    out = spark.read.parquet(path)
-    values = [c for c in columns if c not in keys]
-    newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("__v")
-    return out.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values]).select(
-        *columns)
+    run_until_caught_up(stream.writeStream.foreachBatch(write), paths)
+    return stream.sparkSession.read.parquet(paths.output).groupBy(*keys).agg(*merged)
 
 
-def run_aggregate(stream: DataFrame, paths: StreamPaths,
-                  finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    writer = stream.writeStream.outputMode("update").foreachBatch(batch_writer(paths.output, finish))
-    run_until_caught_up(writer, paths)
+def total(name: str, kind: str = "bigint") -> Column:
+    """The sum of a column under its own name."""
+    return F.sum(name).cast(kind).alias(name)
 
 
 # --- the sales fact ------------------------------------------------------------
@@ -140,8 +133,7 @@ def stream_duplicate_tickets(spark: SparkSession, sf_dir: str, paths: StreamPath
     """Ticket keys seen in more than one header row, as headers stream in."""
     paths = paths or StreamPaths.fresh(spark, "duplicate_tickets")
     heads = read_stream(spark, sf_dir, "pos_ticket_heads", files_per_batch)
-    run_aggregate(heads.groupBy(*quality.TICKET_KEY).agg(F.count(F.lit(1)).alias("copies")), paths)
-    current = latest_per_key(spark, paths.output, quality.TICKET_KEY, [*quality.TICKET_KEY, "copies"])
+    current = run_totals(heads, paths, quality.TICKET_KEY, [F.count(F.lit(1)).alias("copies")], [total("copies")])
     return current.where(F.col("copies") > 1)
 
 
@@ -154,8 +146,8 @@ def stream_lines_per_ticket(spark: SparkSession, sf_dir: str, paths: StreamPaths
                             files_per_batch: int | None = None) -> DataFrame:
     """The lines-per-ticket histogram with headers and lines both streaming in.
 
-    Header and line counts are kept per ticket key in the state store, so
-    lines that arrive before their header wait there for it.
+    Header and line counts are stored per ticket key and batch, so lines that
+    arrive before their header wait there for it.
     """
     paths = paths or StreamPaths.fresh(spark, "lines_per_ticket")
     key = quality.TICKET_KEY
@@ -163,9 +155,8 @@ def stream_lines_per_ticket(spark: SparkSession, sf_dir: str, paths: StreamPaths
         *key, F.lit(1).alias("h"), F.lit(0).alias("l"))
     lines = read_stream(spark, sf_dir, "pos_ticket_lines", files_per_batch).select(
         *key, F.lit(0).alias("h"), F.lit(1).alias("l"))
-    counts = heads.unionByName(lines).groupBy(*key).agg(F.sum("h").alias("h"), F.sum("l").alias("l"))
-    run_aggregate(counts, paths)
-    per_ticket = latest_per_key(spark, paths.output, key, [*key, "h", "l"]).where(F.col("h") > 0)
+    sums = [total("h"), total("l")]
+    per_ticket = run_totals(heads.unionByName(lines), paths, key, sums, sums).where(F.col("h") > 0)
     n = (F.col("h") * F.greatest(F.col("l"), F.lit(1))).cast("bigint")
     return (per_ticket.groupBy(n.alias("n_lines")).agg(F.count(F.lit(1)).alias("n_tickets"))
             .orderBy("n_lines"))
@@ -203,12 +194,10 @@ def stream_store_day_revenue(spark: SparkSession, sf_dir: str, paths: StreamPath
     """Running rows, units and revenue per store and sale day, late rows included."""
     paths = paths or StreamPaths.fresh(spark, "store_day_revenue")
     sales = read_stream(spark, sf_dir, "sale_rows", files_per_batch)
-    agg = sales.groupBy("store_id", "date_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("units").cast("bigint").alias("units"),
-        F.sum(line_revenue()).cast(facts.REVENUE_TYPE).alias("revenue"))
-    run_aggregate(agg, paths)
-    return latest_per_key(spark, paths.output, ["store_id", "date_id"],
-                          ["store_id", "date_id", "n_rows", "units", "revenue"])
+    return run_totals(
+        sales, paths, ["store_id", "date_id"],
+        [F.count(F.lit(1)).alias("n_rows"), total("units"), F.sum(line_revenue()).cast(facts.REVENUE_TYPE).alias("revenue")],
+        [total("n_rows"), total("units"), total("revenue", facts.REVENUE_TYPE)])
 
 
 STREAM_STORE_DAY_REVENUE_SQL = """
@@ -229,12 +218,10 @@ def stream_late_sales(spark: SparkSession, sf_dir: str, paths: StreamPaths | Non
     paths = paths or StreamPaths.fresh(spark, "late_sales")
     sales = read_stream(spark, sf_dir, "sale_rows", files_per_batch)
     lag = F.datediff(F.to_date("loaded_at"), F.col("date_id"))
-    agg = (sales.select(year_month("date_id").alias("sale_month"), lag.alias("lag_days"))
-           .groupBy("sale_month", lateness_band(F.col("lag_days")).alias("band"))
-           .agg(F.count(F.lit(1)).alias("n_rows"), F.max("lag_days").cast("int").alias("max_lag_days")))
-    run_aggregate(agg, paths)
-    return latest_per_key(spark, paths.output, ["sale_month", "band"],
-                          ["sale_month", "band", "n_rows", "max_lag_days"])
+    late = sales.select(year_month("date_id").alias("sale_month"), lateness_band(lag).alias("band"), lag.alias("lag_days"))
+    return run_totals(late, paths, ["sale_month", "band"],
+                      [F.count(F.lit(1)).alias("n_rows"), F.max("lag_days").cast("int").alias("max_lag_days")],
+                      [total("n_rows"), F.max("max_lag_days").alias("max_lag_days")])
 
 
 STREAM_LATE_SALES_SQL = """
@@ -256,8 +243,7 @@ def stream_distinct_sale_rows(spark: SparkSession, sf_dir: str, paths: StreamPat
     """Each distinct sale row once (NULLs equal), with how often it arrived."""
     paths = paths or StreamPaths.fresh(spark, "distinct_sale_rows")
     sales = read_stream(spark, sf_dir, "sale_rows", files_per_batch)
-    run_aggregate(sales.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("arrivals")), paths)
-    return latest_per_key(spark, paths.output, SALE_COLUMNS, [*SALE_COLUMNS, "arrivals"])
+    return run_totals(sales, paths, SALE_COLUMNS, [F.count(F.lit(1)).alias("arrivals")], [total("arrivals")])
 
 
 STREAM_DISTINCT_SALE_ROWS_SQL = """

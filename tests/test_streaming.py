@@ -1,6 +1,7 @@
 """Streams over several micro-batches, with a stop and restart between batches of
 new files: the final results equal the batch jobs over the whole tables."""
 
+import os
 import tempfile
 
 import pytest
@@ -72,3 +73,15 @@ def test_lines_before_headers(spark, sf001, landing):
     land(src.pos_ticket_heads, root, "pos_ticket_heads", 2)
     out = streams.stream_lines_per_ticket(spark, root, paths, files_per_batch=1)
     assert rows(out) == rows(quality.lines_per_ticket(src.pos_ticket_heads, src.pos_ticket_lines))
+
+
+def test_repeated_sale_rows_are_counted_over_batches_without_state(spark, sf001):
+    root = tempfile.mkdtemp(prefix="landing-")
+    some = Sources(spark, sf001).sale_rows.orderBy("loaded_at", "store_id", "model_id").limit(50).localCheckpoint()
+    paths = fresh_paths(spark, "test_distinct_sale_rows")
+    land(some, root, "sale_rows", 2)
+    streams.stream_distinct_sale_rows(spark, root, paths, files_per_batch=1)
+    land(some, root, "sale_rows", 1)
+    out = streams.stream_distinct_sale_rows(spark, root, paths, files_per_batch=1)
+    assert rows(out) == rows(some.unionByName(some).groupBy(*some.columns).count())
+    assert not os.path.exists(f"{paths.checkpoint.removeprefix('file:')}/state")
