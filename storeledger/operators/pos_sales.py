@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.expressions import year_month
+from storeledger.operators.dealing import tasks_for
 from storeledger.operators.facts import REVENUE_TYPE
 from storeledger.operators.quality import PLACEHOLDER_MODEL, TICKET_KEY
 from storeledger.sources import codes
@@ -16,7 +17,7 @@ POS_FACT_KEYS = ["op_month", "store_no", *ITEM_KEYS]
 
 def orphan_lines(heads: DataFrame, lines: DataFrame) -> DataFrame:
     """Ticket lines without a header, as they were delivered."""
-    return lines.join(heads.select(*TICKET_KEY), TICKET_KEY, "left_anti")
+    return lines.repartition(tasks_for(lines), *TICKET_KEY).join(heads.select(*TICKET_KEY), TICKET_KEY, "left_anti")
 
 
 def pos_sales_fact(heads: DataFrame, lines: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -24,12 +25,15 @@ def pos_sales_fact(heads: DataFrame, lines: DataFrame, code_lists: DataFrame) ->
 
     Lines equal in every column count once, however often they or their header were delivered. The lines
     are dealt by ticket once: dropping repeats, finding headers and adding up each ticket's items all keep
-    that order, and only one row for each item and task is shuffled again.
+    that order. Then the tickets' items are dealt by the fact's keys. Both times the number of tasks grows
+    with the lines, so that a task's memory does not.
     """
-    by_ticket = lines.repartition(*TICKET_KEY).dropDuplicates()
+    n_tasks = tasks_for(lines)
+    by_ticket = lines.repartition(n_tasks, *TICKET_KEY).dropDuplicates()
     counted = by_ticket.join(heads.select(*TICKET_KEY), TICKET_KEY, "left_semi")
     tickets = counted.groupBy(*TICKET_KEY, *ITEM_KEYS).agg(F.sum("units").alias("units"), F.sum("line_amount").alias("amount"))
-    fact = tickets.groupBy(year_month("op_date").alias("op_month"), "store_no", *ITEM_KEYS).agg(
+    monthly = tickets.select(year_month("op_date").alias("op_month"), "store_no", *ITEM_KEYS, "units", "amount")
+    fact = monthly.repartition(n_tasks, *POS_FACT_KEYS).groupBy(*POS_FACT_KEYS).agg(
         F.count(F.lit(1)).alias("n_tickets"), F.sum("units").cast("bigint").alias("units"),
         F.sum("amount").cast(REVENUE_TYPE).alias("amount"))
     digits = F.col("store_no").cast("string")

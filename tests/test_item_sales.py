@@ -3,9 +3,9 @@
 import datetime as dt
 import uuid
 
-from support import data_dir, duckdb_rows
+from support import data_dir, duckdb_rows, plan
 
-from storeledger.operators import analytics, pos_sales, quality
+from storeledger.operators import analytics, dealing, pos_sales, quality
 from storeledger.operators.profile import column_profile
 from storeledger.plans import ingest, tickets
 from storeledger.plans.loads import LoadContext
@@ -38,6 +38,15 @@ def test_repeated_lines_and_headers_count_once(spark):
     assert curves == {("01", "M"): (1, 1.0), ("01", "L"): (None, None), ("x", "M"): (1, 1.0)}
 
 
+def test_lines_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1)
+    heads = table(spark, "pos_ticket_heads", [(7, 1, DAY, 1)])
+    lines = table(spark, "pos_ticket_lines", [(7, 1, DAY, n, "01000001", "M", None, 2) for n in range(30)])
+    fact = pos_sales.pos_sales_fact(heads, lines, table(spark, "code_lists", []))
+    assert plan(fact).count(", 30), REPARTITION_BY_NUM") == 2
+    assert ", 30), REPARTITION_BY_NUM" in plan(pos_sales.orphan_lines(heads, lines))
+
+
 def test_lines_without_header_are_a_table_of_their_own(spark):
     ctx = LoadContext.for_session(spark, name=f"test-items/{uuid.uuid4().hex}")
     d = data_dir("sf0.001")
