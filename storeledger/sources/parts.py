@@ -53,7 +53,8 @@ class PartedTable:
     def change(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], change_id: int) -> None:
         """Replace the touched parts by ``merge`` of their present rows and the new ones, given as one DataFrame.
 
-        Changes come with rising ids. One that was published before is not made again, so a caller that
+        ``rows`` are merged among themselves already, so those of a part that held nothing stay where they
+        were written first. Changes come with rising ids. One that was published before is not made again, so a caller that
         stopped without knowing whether its last change was complete just repeats it.
         """
         if self.last_change() >= change_id:
@@ -68,13 +69,15 @@ class PartedTable:
         if not touched:
             return
         stored = self.warehouse.versions(self._of_table())
-        present = [stored[name] for value in touched if (name := f"{self.name}/{value}") in stored and stored[name]]
-        both = new.drop("__part")
+        present = {value: path for value in touched if (path := stored.get(f"{self.name}/{value}"))}
+        places = dict.fromkeys(touched, arrived)
         if present:
-            both = spark.read.parquet(*present).unionByName(both)
-        path = self.warehouse.new_location(self.name)
-        self._write(merge(both).withColumn("__part", F.col(self.part)), path)
-        self.warehouse.publish({f"{self.name}/{value}": f"{path}/__part={value}" for value in touched}, change_id)
+            both = spark.read.parquet(*present.values()).unionByName(
+                new.where(F.col("__part").cast("string").isin(*present)).drop("__part"))
+            path = self.warehouse.new_location(self.name)
+            self._write(merge(both).withColumn("__part", F.col(self.part)), path)
+            places |= dict.fromkeys(present, path)
+        self.warehouse.publish({f"{self.name}/{value}": f"{place}/__part={value}" for value, place in places.items()}, change_id)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.hint("rebalance", "__part").write.partitionBy("__part").parquet(path)

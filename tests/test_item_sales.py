@@ -106,6 +106,20 @@ def test_quarantined_rows_are_a_table_of_their_own(spark):
     assert kept.count() + aside.count() == Sources(spark, d).sale_rows.count()
 
 
+def test_rows_of_new_parts_are_stored_as_they_came(spark):
+    parts, merged = PartedTable(Warehouse.from_session(spark, f"test-parts/{uuid.uuid4().hex}"), "t", "p"), []
+
+    def largest(rows):
+        merged.append(sorted(tuple(r) for r in rows.collect()))
+        return rows.groupBy("p").agg({"n": "max"}).toDF("p", "n")
+
+    parts.change(spark.createDataFrame([(1, 1), (2, 1)], "p int, n long"), largest, 0)
+    assert not merged
+    parts.change(spark.createDataFrame([(2, 5), (3, 7)], "p int, n long"), largest, 1)
+    assert merged == [[(2, 1), (2, 5)]]
+    assert sorted(tuple(r) for r in parts.read().collect()) == [(1, 1), (2, 5), (3, 7)]
+
+
 def test_a_repeated_change_is_made_once_and_other_parts_stay(spark):
     parts = PartedTable(Warehouse.from_session(spark, f"test-parts/{uuid.uuid4().hex}"), "t", "p")
 
