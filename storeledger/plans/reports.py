@@ -292,11 +292,14 @@ def return_propensity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- store segments ----------------------------------------------------------------
 
 def store_mix(fact: DataFrame) -> DataFrame:
-    """Per store: share of units per family and per calendar month (of the year)."""
-    units = F.coalesce(F.col("units"), F.lit(0))
-    fam = fact.groupBy("store_id").pivot("family_id").agg(F.sum(units))
-    by_month = fact.withColumn("m", (F.col("month_id") % 100).cast("int")).groupBy("store_id").pivot(
-        "m", list(range(1, 13))).agg(F.sum(units))
+    """Per store: share of units per family and per calendar month (of the year).
+
+    The fact is added up once, to a few rows for each store that are kept for both shares.
+    """
+    month = (F.col("month_id") % 100).cast("int").alias("m")
+    sums = fact.groupBy("store_id", "family_id", month).agg(F.sum(F.coalesce("units", F.lit(0))).alias("units")).persist()
+    fam = sums.groupBy("store_id").pivot("family_id").agg(F.sum("units"))
+    by_month = sums.groupBy("store_id").pivot("m", list(range(1, 13))).agg(F.sum("units"))
     mix = fam.join(by_month, "store_id").fillna(0)
     fam_cols = [c for c in fam.columns if c != "store_id"]
     month_cols = [c for c in by_month.columns if c != "store_id"]

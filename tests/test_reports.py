@@ -39,6 +39,12 @@ def test_segments_have_one_schema_for_any_number_of_stores(spark, sf001):
     assert one.count() == 1 and many.select("segment").distinct().count() > 1
 
 
+def test_store_shares_come_from_sums_made_once(spark, sf001):
+    src = Sources(spark, sf001)
+    fact = sales_fact(src.sale_rows, src.calendar_days, src.model_master, src.code_lists, src.store_master)
+    assert plan(reports.store_mix(fact)).count("InMemoryTableScan") == 2
+
+
 def test_a_failing_step_stops_the_load_and_leaves_its_whole_error(spark):
     message = "faulty list " + "y" * 300
 
