@@ -242,6 +242,11 @@ def _encode_on(train: DataFrame, keys: list[str], name: str, prior: float, weigh
         ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(name))
 
 
+def _dealt_for_training(rows: DataFrame, columns: list[str], n_tasks: int) -> DataFrame:
+    """The ``columns`` of the rows, kept for the many passes of a fit, a bounded number of rows for each task."""
+    return rows.repartition(n_tasks, "date_id", "store_id", "model_id").select(*columns).persist()
+
+
 def return_propensity(sales: DataFrame, calendar: DataFrame, models: DataFrame, code_lists: DataFrame,
                       stores: DataFrame, split: dt.date, end: dt.date, with_label: bool = False) -> DataFrame:
     """Probability that a counted sale row is a return, from a logistic model
@@ -265,13 +270,17 @@ def return_propensity(sales: DataFrame, calendar: DataFrame, models: DataFrame,
     # their labels into the model fitted on the same rows; the (tariff, band)
     # groups are few and large, so their rate is a stable feature.
     keys = ["price_kind", "price_band"]
-    rows = rows.join(_encode_on(train, keys, "kind_band_rate", prior), keys, "left").fillna(prior, ["kind_band_rate"])
+    # Being few, they go to every task. Dealt by group, most rows would meet in a few tasks.
+    rates = F.broadcast(_encode_on(train, keys, "kind_band_rate", prior))
+    rows = rows.join(rates, keys, "left").fillna(prior, ["kind_band_rate"])
     names = ["kind_band_rate", "f_log_price", "f_regular", "f_promo", "f_clearance", "f_price_ratio"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)])
-    fitted = pipeline.fit(rows.where(F.col("date_id") < F.lit(split)))
+    known = _dealt_for_training(rows.where(F.col("date_id") < F.lit(split)), [*names, "label"], tasks_for(sales))
+    fitted = pipeline.fit(known)
+    known.unpersist()
     # The model is a weighted sum, so scoring needs its numbers only, not the fitted objects.
     scaler, logistic = fitted.stages[1], fitted.stages[2]
     weighted = [F.col(name) * (w / s if s else 0.0)

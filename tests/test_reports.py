@@ -25,6 +25,18 @@ def test_returns_are_scored_after_an_observed_write(spark, sf001):
     assert (ranks[returned].sum() - returned.sum() * (returned.sum() + 1) / 2) / pairs > 0.58
 
 
+def test_few_return_rates_go_to_all_rows(spark, sf001):
+    src, bound = Sources(spark, sf001), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(bound)
+    spark.conf.set(bound, "-1")
+    try:
+        scored = reports.return_propensity(src.sale_rows, src.calendar_days, src.model_master, src.code_lists, src.store_master,
+                                           dt.date(2004, 10, 1), dt.date(2004, 12, 31))
+        assert "BroadcastHashJoin [price_kind" in plan(scored)
+    finally:
+        spark.conf.set(bound, before)
+
+
 def test_error_kinds_differ_after_a_long_common_start(spark):
     # Error texts made up for the test.
     texts = [(1, "cannot load " + "x" * 200 + " first"), (2, "cannot load " + "x" * 200 + " second")]
