@@ -17,12 +17,12 @@ FACT, SET_ASIDE = "fact_sales", "sales_set_aside"
 MODEL_ATTRIBUTES = ["model_name", "season", "family_id", "fabric_id"]
 
 
-def _publish(ctx: LoadContext, fact: DataFrame, set_aside: DataFrame, procedure: str) -> DataFrame:
+def _publish(ctx: LoadContext, fact: DataFrame, set_aside: DataFrame, procedure: str, gathered: bool = False) -> DataFrame:
     """Write the fact and the sales it drops, publish both at once, and return the fact as written."""
     step = ctx.logger.start(procedure)
     paths = {name: ctx.warehouse.new_location(name) for name in (FACT, SET_ASIDE)}
     kept, dropped = Observation(FACT), Observation(SET_ASIDE)
-    write_partitioned(fact.observe(kept, F.count(F.lit(1)).alias("n")), paths[FACT], ["month_id"])
+    write_partitioned(fact.observe(kept, F.count(F.lit(1)).alias("n")), paths[FACT], ["month_id"], gathered=gathered)
     set_aside.observe(dropped, F.count(F.lit(1)).alias("n")).write.parquet(paths[SET_ASIDE])
     ctx.warehouse.publish(paths)
     ctx.logger.end(step, "Fin", n_ok=kept.get["n"], n_failed=dropped.get["n"])
@@ -46,7 +46,7 @@ def restate_sales_fact(ctx: LoadContext, src: Sources) -> DataFrame:
     if stored is None or set_aside is None:
         raise ValueError("there is no fact with its set-aside sales yet; load_fact_and_set_aside makes them")
     return _publish(ctx, restate.restated_fact(stored, set_aside, *lookups),
-                    restate.restated_set_aside(stored, set_aside, sales, *lookups), "restate_sales_fact")
+                    restate.restated_set_aside(stored, set_aside, sales, *lookups), "restate_sales_fact", gathered=True)
 
 
 def model_history_sales(ctx: LoadContext, snapshots: list[tuple[dt.date, DataFrame]], sales: DataFrame) -> DataFrame:

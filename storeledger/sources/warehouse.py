@@ -127,14 +127,15 @@ def create_table(df: DataFrame, path: str, names: list[str] | None = None) -> Da
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace: bool = False) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], replace: bool = False, gathered: bool = False) -> None:
     """Append ``df`` by partition, or replace only the partitions it contains.
 
     Replacing uses dynamic partition overwrite, so a rerun of the same months
     swaps them instead of doubling them, and untouched months stay as they are.
     Rows are first gathered by partition, so a month is a few files, however many tasks computed it.
+    Those that are ``gathered`` already are written as they are.
     """
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer = (df if gathered else df.hint("rebalance", *partition_by)).write.partitionBy(*partition_by)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
