@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 #: So many rows of some hundred bytes are sorted or grouped in a small part of an executor's memory.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 200_000
 
 
 def tasks_for(rows: DataFrame) -> int:

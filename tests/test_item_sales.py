@@ -106,6 +106,14 @@ def test_quarantined_rows_are_a_table_of_their_own(spark):
     assert kept.count() + aside.count() == Sources(spark, d).sale_rows.count()
 
 
+def test_lives_are_dealt_to_more_tasks_as_sales_grow(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1)
+    sales = table(spark, "sale_rows", [(DAY, 1, n, 1) for n in range(30)])
+    lives = analytics.model_lifecycle(sales, *[table(spark, name, []) for name in (
+        "calendar_days", "model_master", "code_lists", "store_master")])
+    assert plan(lives).count(", 30), REPARTITION_BY_NUM") == 2
+
+
 def test_rows_of_new_parts_are_stored_as_they_came(spark):
     parts, merged = PartedTable(Warehouse.from_session(spark, f"test-parts/{uuid.uuid4().hex}"), "t", "p"), []
 
