@@ -25,11 +25,11 @@ from storeledger.sources.tables import Sources
 # --- frequent item sets --------------------------------------------------------
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
+def basket_items(lines: DataFrame, n_tasks: int) -> DataFrame:
     """(ticket key, item): the distinct model codes of each ticket, NULL for the placeholder, dealt out by ticket."""
     item = F.when(F.col("model_code") != quality.PLACEHOLDER_MODEL, F.col("model_code"))
     return (lines.select(*quality.TICKET_KEY, item.alias("item"))
-            .repartition(tasks_for(lines), *quality.TICKET_KEY).distinct())
+            .repartition(n_tasks, *quality.TICKET_KEY).distinct())
 
 
 def mine_item_sets(lines: DataFrame, max_size: int = 3, floor: int = 5, share: float = 0.0002
@@ -44,13 +44,18 @@ def mine_item_sets(lines: DataFrame, max_size: int = 3, floor: int = 5, share: f
     every item of it. Frequent items and pairs are few however many baskets there are, since each takes
     its share of them, so every task gets them all and the baskets stay where they are.
     """
-    bought = basket_items(lines)
+    n_tasks = tasks_for(lines)
+    bought = basket_items(lines, n_tasks)
     n_baskets = bought.select(*quality.TICKET_KEY).distinct().count()
     min_support = analytics.min_support_for(n_baskets, floor, share)
 
     def frequent(found: DataFrame) -> DataFrame:
         return found.groupBy("items").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_support)
 
+    def dealt(found: DataFrame) -> DataFrame:
+        """Far more sets differ than items do, so counting them takes as many tasks as the lines need."""
+        return found.select("items").repartition(n_tasks, "items")
+
     def extended(found: DataFrame) -> DataFrame:
         """Each set with each of the later items that may follow, and the items after that one."""
         at = found.select("items", "later", F.posexplode("later").alias("at", "item"))
@@ -66,12 +71,12 @@ def mine_item_sets(lines: DataFrame, max_size: int = 3, floor: int = 5, share: f
     baskets = bought.join(known, "item").groupBy(*quality.TICKET_KEY).agg(F.array_sort(F.collect_list("item")).alias("later"))
     found = extended(baskets.select(F.array().cast("array<string>").alias("items"), "later"))
     if max_size > 1:
-        levels.append(frequent(extended(found)))
+        levels.append(frequent(dealt(extended(found))))
         followers = F.broadcast(levels[1].groupBy(F.col("items")[0].alias("item")).agg(
             F.collect_list(F.col("items")[1]).alias("followers")))
     for size in range(3, max_size + 1):
         found = extended(together(found, followers))
-        levels.append(frequent(extended(together(found, followers))))
+        levels.append(frequent(dealt(extended(together(found, followers)))))
     sets = reduce(DataFrame.unionByName, levels)
     return sets.select("items", F.size("items").alias("size"), "support"), n_baskets
 

@@ -90,3 +90,9 @@ def test_item_sets_of_any_size(spark):
 def test_baskets_are_dealt_to_more_tasks_as_lines_grow(spark, monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 2)
     assert "ticket_no, op_date, 20)" in re.sub(r"#\d+L?", "", plan(reports.mine_item_sets(ticket_lines(spark, ["ab"] * 20))[0]))
+
+
+def test_pairs_are_counted_in_more_tasks_as_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 2)
+    pairs = reports.mine_item_sets(ticket_lines(spark, ["ab"] * 20), max_size=2)[0]
+    assert "hashpartitioning(items, 20), REPARTITION_BY_NUM" in re.sub(r"#\d+L?", "", plan(pairs))
