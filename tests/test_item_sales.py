@@ -47,6 +47,10 @@ def test_lines_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
     assert ", 30), REPARTITION_BY_NUM" in plan(pos_sales.orphan_lines(heads, lines))
 
 
+def test_a_task_gets_a_bounded_number_of_rows(spark):
+    assert 4_000_000 / dealing.tasks_for(spark.range(4_000_000)) <= 200_000
+
+
 def test_lines_without_header_are_a_table_of_their_own(spark):
     ctx = LoadContext.for_session(spark, name=f"test-items/{uuid.uuid4().hex}")
     d = data_dir("sf0.001")
