@@ -14,6 +14,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -202,7 +204,9 @@ def table_changes(ctx: LoadContext, steps: list[NightlyStep], as_of: dt.datetime
     for step_no, step in enumerate(steps):
         now = tables.current(step.table)
         keys = step.keys or now.columns
-        added = now.select(*keys).subtract(tables.before(step.table, now).select(*keys)).count()
+        before = tables.before(step.table, now).select(*[F.col(k).alias(f"old_{k}") for k in keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys])
+        added = now.select(*keys).join(before, same, "left_anti").count()
         retired = F.col("retired_at") == F.lit(as_of).cast("timestamp_ntz") if "retired_at" in now.columns else F.lit(False)
         counts = now.agg(F.count(F.lit(1)).alias("n"), F.count_if(retired).alias("retired")).first()
         rows.append((step_no, step.job, counts["n"], added, counts["retired"]))
