@@ -51,6 +51,10 @@ def test_a_task_gets_a_bounded_number_of_rows(spark):
     assert 4_000_000 / dealing.tasks_for(spark.range(4_000_000)) <= 200_000
 
 
+def test_rows_of_a_very_large_table_are_dealt_out_without_sorting_them_first(spark):
+    assert dealing.tasks_for(spark.range(1_000_000_000)) <= 200
+
+
 def test_lines_without_header_are_a_table_of_their_own(spark):
     ctx = LoadContext.for_session(spark, name=f"test-items/{uuid.uuid4().hex}")
     d = data_dir("sf0.001")
