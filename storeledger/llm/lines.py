@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.linking import connected_components
-from storeledger.llm.tables import read, stored, unused_name
+from storeledger.llm.tables import read, stored, unused_name, with_mark
 
 #: Characters in a shingle, and the least share of common shingles that makes two lines the same.
 SHINGLE = 5
@@ -30,8 +30,6 @@ SAMPLED_STARTS = r"048DHLPTXdhlptx\x{100}-\x{10FFFF}"
 SAMPLED_FROM = 120
 WHOLE_BELOW = 150
 BAND_NAMES = [f"{kind}{i}" for kind in ("whole", "sampled") for i in range(BANDS)]
-#: Bits of the filter of lines that meet others: 16 MB, whatever the number of lines.
-FILTER_BITS = 1 << 27
 #: 64-bit words of the parity sketch that rules out unlike pairs.
 PARITY_WORDS = 8
 _SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
@@ -68,13 +66,7 @@ def _lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
 
 def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``lines`` whose id is among the distinct ones of ``wanted``; a filter of fixed size keeps most others out of the shuffle."""
-    bit = F.pmod("id", F.lit(FILTER_BITS))
-    bits = (wanted.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
-            .groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")))
-    position = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.call_function("shiftright", byte, (position % 8).cast("int")).bitwiseAND(1) == 1
-    likely = lines.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "bucket").where(is_set)
+    likely = with_mark(lines, "likely", F.col("id"), wanted).where("likely")
     # A semi join would be moved ahead of the filter.
     return likely.select(*lines.columns).join(wanted, "id")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.tables import read, stored, unused_name
+from storeledger.llm.tables import read, stored, unused_name, with_mark
 
 #: Patterns by kind. They match from the left; possessive parts and the guards in
 #: front keep the time for one text in proportion to its length.
@@ -35,6 +35,8 @@ TERM_KIND = "term"
 #: Different texts in which word and entity must meet, and the share of the entity's information that the word may tell.
 MIN_TEXTS = 3
 MAX_DISCLOSURE = 0.8
+#: Groups of words by hash. At most so many go to all tasks to tell which words may be wanted.
+WORD_GROUPS = 1 << 20
 
 
 def _located(text: Column, pattern: Column, kind_no: int) -> Column:
@@ -93,11 +95,24 @@ def _terms(texts: DataFrame) -> DataFrame:
             .where(F.col("term").rlike(_TERM)))
 
 
+def _wanted_terms(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc, term) of the words that are among those of ``wanted``, and of a few others. Nothing is moved."""
+    group = F.pmod(F.xxhash64("term"), F.lit(WORD_GROUPS)).alias("word_group")
+    return _terms(texts).select("*", group).join(F.broadcast(wanted.select(group).distinct()), "word_group").drop("word_group")
+
+
+def _each_once(texts: DataFrame) -> DataFrame:
+    """Each text of (doc, text) rows once. Only texts that may have copies are moved."""
+    repeated = texts.groupBy("doc").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("doc")
+    marked = with_mark(texts, "may_repeat", F.col("doc"), repeated)
+    return (marked.where("not may_repeat").unionAll(marked.where("may_repeat").dropDuplicates(["doc"]))).drop("may_repeat")
+
+
 def _disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Each term that tells more than MAX_DISCLOSURE of the information of some entity.
 
-    ``texts`` has doc and text, each text once, and ``found`` those with
-    entities, with the matches in ``base``.
+    ``texts`` has doc and text, and ``found`` each text with entities once,
+    with the matches in ``base``.
     """
     mentions = found.select("doc", F.explode(F.array_distinct(F.transform("base", lambda s: F.xxhash64(s["value"])))).alias("entity"))
     entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).where(F.col("with_entity") >= MIN_TEXTS)
@@ -111,9 +126,9 @@ def _disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     met = (repeated.join(beside, "doc").groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
            .where(F.col("together") >= MIN_TEXTS))
     met = stored(met, "words-with-personal-data")
-    terms = (_terms(texts).join(met.select("term").distinct(), "term", "left_semi").groupBy("term")
-             .agg(F.count(F.lit(1)).alias("with_term")))
-    total = texts.agg(F.count(F.lit(1)).alias("n_texts"))
+    # Added up where the texts are, so that words are moved once for each task, not for each text.
+    terms = _wanted_terms(_each_once(texts), met).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    total = texts.select("doc").distinct().agg(F.count(F.lit(1)).alias("n_texts"))
     shared = F.log(F.col("n_texts") * F.col("together") / (F.col("with_entity") * F.col("with_term")))
     information = F.log(F.col("n_texts") / F.col("with_entity"))
     # One row, the number of texts, joins all pairs.
@@ -129,22 +144,24 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     no spans. A word that overlaps a match is part of it, not a term.
     """
     docs = docs.drop("base", "terms")
-    doc, of_doc = unused_name(docs, "text_hash"), unused_name(docs, "of_text_hash")
-    hashed = docs.withColumn(doc, F.xxhash64("text"))
-    distinct = docs.where("text is not null").select(F.xxhash64("text").alias("doc"), "text")
-    distinct = distinct.dropDuplicates(["doc"])
-    found = stored(distinct.withColumn("base", personal_spans(F.col("text"))).where(F.size("base") > 0), "personal-data")
-    disclosing = stored(_disclosing_terms(found, distinct), "disclosing-words")
-    holders = _terms(distinct).join(disclosing, "term").groupBy("doc").agg(F.collect_set("term").alias("words"))
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("doc"), "text")
+    found = stored(texts.withColumn("base", personal_spans(F.col("text"))).where(F.size("base") > 0).dropDuplicates(["doc"]),
+                   "personal-data")
+    disclosing = stored(_disclosing_terms(found, texts), "disclosing-words")
+    holders = _wanted_terms(texts, disclosing).join(disclosing, "term").groupBy("doc").agg(F.collect_set("term").alias("words"))
+    of_doc, words, marked = (unused_name(docs, n) for n in ("of_text_hash", "disclosing_words", "may_hold_words"))
+    holders = stored(holders.toDF(of_doc, words), "texts-with-disclosing-words")
     # A text's disclosing words are looked for in one pass; they consist of letters only.
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("words", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
     outside = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
     none = F.array().cast(_SPANS)
-    terms = (distinct.join(holders, "doc").join(found.select("doc", "base"), "doc", "left").withColumn("base", F.coalesce("base", none))
-             .select("doc", F.filter(_located(F.col("text"), pattern, len(PATTERNS)), outside).alias("terms")))
-    spans = found.select("doc", "base").join(terms, "doc", "full").withColumnRenamed("doc", of_doc)
-    return (hashed.join(spans, F.col(doc) == F.col(of_doc), "left").drop(doc, of_doc)
-            .withColumn("base", F.coalesce("base", none)).withColumn("terms", F.coalesce("terms", none)))
+    # Texts without any spans, mostly nearly all, stay where they are.
+    rows = with_mark(docs, marked, F.xxhash64("text"), holders.select(of_doc).unionAll(found.select("doc")))
+    plain = rows.where(~F.col(marked)).drop(marked).withColumn("base", none).withColumn("terms", none)
+    others = (rows.where(marked).drop(marked).join(holders, F.xxhash64("text") == F.col(of_doc), "left")
+              .withColumn("base", personal_spans(F.col("text")))
+              .withColumn("terms", F.coalesce(F.filter(_located(F.col("text"), pattern, len(PATTERNS)), outside), none)))
+    return plain.unionAll(others.drop(of_doc, words))
 
 
 def _listed(spans: Column) -> Column:

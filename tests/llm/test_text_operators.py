@@ -192,6 +192,22 @@ def test_disclosing_words_go_wherever_they_stand(spark):
     assert by_id[300] == "so [term], [term] and quillfeathers" and by_id[20] == texts[20]
 
 
+def test_texts_without_disclosing_words_stay_in_their_task(spark):
+    # Made up for the test: the by-name always stands beside one address, also in copies of a text.
+    texts = [f"{i % 8} quillfeather me@site0.org" if i < 16 else f"{i} nothing of note" for i in range(90)]
+    given = docs(spark, texts).repartitionByRange(7, "doc_id").withColumn("task", F.spark_partition_id())
+    given = given.localCheckpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = personal_data.find_personal_data(given).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r["doc_id"] for r in rows) == list(range(90))
+    assert all([s["value"] for s in r["terms"]] == ["quillfeather"] * (r["doc_id"] < 16) for r in rows)
+    assert all(r["now"] == r["task"] for r in rows if r["doc_id"] >= 16)
+
+
 def test_language_follows_the_compressed_size(spark):
     # Two made-up languages with words of their own.
     rng = random.Random(9)
