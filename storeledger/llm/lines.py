@@ -2,59 +2,50 @@
 
 Each distinct line gets a MinHash signature of its character shingles, cut into
 bands. Lines with an equal band meet. Those whose exact Jaccard similarity over
-all shingles is high enough join one component.
+all shingles is high enough join one component. Families of near copies gather
+around their central line first, so few of their pairs need to be compared.
 Short lines are compared exactly, and blank ones stay.
 The first line of each component stays; the others go.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeledger.llm import shingles
 from storeledger.llm.linking import connected_components
+from storeledger.llm.shingles import BANDS, SHINGLE
 from storeledger.llm.tables import read, stored, unused_name, with_mark
 
-#: Characters in a shingle, and the least share of common shingles that makes two lines the same.
-SHINGLE = 5
+#: The least share of common shingles that makes two lines the same.
 MIN_SIMILARITY = 0.8
-#: Shorter lines are the same only if they are equal: near ones arise by chance.
-MIN_CHARS = 30
-#: A band is this many hashes in a row. At a similarity of 0.8 two lines share one of the bands with
-#: a probability of 0.96, at 0.5 of 0.22.
-BANDS = 8
-BAND_ROWS = 5
-#: Signatures of long lines look only at shingles that start with these characters, about a fifth in Latin scripts.
-#: Lines of a length between the two bounds have both signatures, so similar lines always have one kind in common.
-SAMPLED_STARTS = r"048DHLPTXdhlptx\x{100}-\x{10FFFF}"
-SAMPLED_FROM = 120
-WHOLE_BELOW = 150
-BAND_NAMES = [f"{kind}{i}" for kind in ("whole", "sampled") for i in range(BANDS)]
-#: 64-bit words of the parity sketch that rules out unlike pairs.
-PARITY_WORDS = 8
-_SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
-_SAMPLED_SHINGLES = rf"(?s)(?=([{SAMPLED_STARTS}].{{{SHINGLE - 1}}}))"
+#: Shorter lines are the same only if they are equal: near ones arise by chance. At least SHINGLE.
+MIN_CHARS = max(30, SHINGLE)
+BAND_NAMES = [f"band{i}" for i in range(BANDS)]
+#: 64-bit words of the parity sketches that rule out unlike pairs, for pairs with a central line and for all others.
+#: The finer ones are made for lines of crowded places only.
+COARSE_WORDS = 8
+FINE_WORDS = 16
 
 
 def with_bands(lines: DataFrame) -> DataFrame:
-    """``lines`` with the columns BAND_NAMES, NULL where a line has no such band.
-
-    The hashes of a line's shingles are sorted into a ring. A band holds the first
-    ones from a fixed point on, which are the least under an order of their own.
-    """
-    points = [F.lit(-(1 << 63) + i * ((1 << 64) // BANDS)) for i in range(BANDS)]
+    """``lines`` with the columns BAND_NAMES, NULL where a line is too short to be compared."""
 
-    def ring(pattern: str, wanted: Column) -> Column:
-        found = F.regexp_extract_all(F.when(wanted, F.col("line")), F.lit(pattern), F.lit(1))
-        return F.sort_array(F.array_distinct(F.concat(F.transform(found, lambda s: F.xxhash64(s)), F.array(*points))))
+    def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bands, long = np.zeros((len(batch), BANDS), np.int64), (batch.str.len() >= MIN_CHARS).to_numpy(bool)
+            bands[long] = shingles.bands(batch[long].tolist())
+            yield pd.DataFrame(bands, columns=BAND_NAMES)
 
-    chars = F.length("line")
-    hashed = lines.select("*", ring(_SHINGLES, (chars >= MIN_CHARS) & (chars < WHOLE_BELOW)).alias("whole"),
-                          ring(_SAMPLED_SHINGLES, chars >= SAMPLED_FROM).alias("sampled"))
-    rings = hashed.select(*lines.columns, *(F.concat(k, F.slice(k, 1, BAND_ROWS)).alias(k) for k in ("whole", "sampled")))
-    bands = [F.when(F.col(kind).isNotNull(), F.xxhash64(F.lit(i), F.slice(kind, F.array_position(kind, point).cast("int") + 1, BAND_ROWS)))
-             for kind in ("whole", "sampled") for i, point in enumerate(points)]
-    return rings.select(*lines.columns, *(b.alias(name) for b, name in zip(bands, BAND_NAMES)))
+    bands = F.pandas_udf(signed, ", ".join(f"{name} long" for name in BAND_NAMES))("line")
+    signed_lines = lines.withColumn("bands", bands)
+    return signed_lines.select(*lines.columns, *(F.when(F.length("line") >= MIN_CHARS, F.col(f"bands.{name}")).alias(name)
+                                                 for name in BAND_NAMES))
 
 
 def _lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
@@ -71,30 +62,24 @@ def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.select(*lines.columns).join(wanted, "id")
 
 
-def _hashes(line: str) -> Column:
-    """The set of a line's shingles, as hashes."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1)), lambda s: F.hash(s)))
+def _sketches(texts: DataFrame, words: int) -> DataFrame:
+    """(id, size, parity0, parity1 ...): the number of shingles, and bits that tell whether an odd number fell on them."""
+    names = ["size", *(f"parity{i}" for i in range(words))]
 
+    def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(np.column_stack(shingles.sketches(batch.tolist(), words)), columns=names)
 
-def _sketches(texts: DataFrame) -> DataFrame:
-    """(id, size, parity0, parity1 ...): the number of shingles, and bits that tell whether an odd number fell on them."""
-    # Points in the sorted hashes part them into one range for each word; all lines have the same points.
-    points = [F.lit(-(1 << 31) + i * ((1 << 32) // PARITY_WORDS)).cast("int") for i in range(PARITY_WORDS)]
-    sets = texts.select("id", F.sort_array(F.concat(_hashes("line"), F.array(*points))).alias("hashes"))
-    at = [F.array_position("hashes", p).cast("int") for p in points] + [F.size("hashes") + 1]
-    # A shift by any number counts its lowest six bits only.
-    flip = lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), s))
-    return sets.select("id", (F.size("hashes") - PARITY_WORDS).alias("size"),
-                       *(F.aggregate(F.slice("hashes", at[i], at[i + 1] - at[i]), F.lit(0).cast("long"), flip).alias(f"parity{i}")
-                         for i in range(PARITY_WORDS)))
-
-
-def _may_be_similar(a: str, b: str) -> Column:
+    sketch = F.pandas_udf(sketched, ", ".join(f"{name} long" for name in names))("line")
+    return texts.select("id", sketch.alias("sketch")).select("id", "sketch.*")
+
+
+def _may_be_similar(a: str, b: str, words: int) -> Column:
     """Whether two lines can have the required similarity. No similar pair fails.
 
     Each bit that differs stands for at least one shingle that only one of the lines has.
     """
-    differing = sum((F.bit_count(F.col(f"{a}parity{i}").bitwiseXOR(F.col(f"{b}parity{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    differing = sum((F.bit_count(F.col(f"{a}parity{i}").bitwiseXOR(F.col(f"{b}parity{i}"))) for i in range(words)), F.lit(0))
     n_a, n_b = F.col(f"{a}size"), F.col(f"{b}size")
     return F.greatest(differing, F.abs(n_a - n_b)) * (1 + MIN_SIMILARITY) <= (n_a + n_b) * (1 - MIN_SIMILARITY) + 1e-6
 
@@ -107,39 +92,65 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose lines have the required Jaccard similarity."""
     # Texts are moved, not their shingles, which take several times the room.
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    # Similarity is common / (sizes - common). The sets stand in a struct so that a filter makes them once.
-    alike = lambda s: (F.size(F.array_intersect(s["a"], s["b"])) * (1 + MIN_SIMILARITY) + 1e-6
-                       >= MIN_SIMILARITY * (F.size(s["a"]) + F.size(s["b"])))
-    sets = F.array(F.struct(_hashes("line_a").alias("a"), _hashes("line_b").alias("b")))
-    return both.where(F.exists(sets, alike)).select("a", "b")
+
+    def compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for a, b in batches:
+            yield pd.Series(shingles.similarities(a.tolist(), b.tolist()))
+
+    return both.where(F.pandas_udf(compared, "double")("line_a", "line_b") >= MIN_SIMILARITY - 1e-9).select("a", "b")
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of the pairs (a_id, b_id) that may be similar, as (a, b)."""
+    return (pairs.join(_prefixed(sketches, "a_"), "a_id").join(_prefixed(sketches, "b_"), "b_id")
+            .where(_may_be_similar("a_", "b_", COARSE_WORDS)).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+
+
+def _with_components(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``met`` with the component of each line; one without links is its own."""
+    return met.join(groups.toDF("id", "found"), "id", "left").select(*met.columns, F.coalesce("found", "id").alias("component"))
 
 
 def link_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, component) of lines with a similar other one.
 
     ``lines`` has one row for each distinct line: id and its bands. ``texts``
-    has id and line, each at least once. Lines that meet are first compared
-    with the least one at their meeting place. Only lines still apart are then
-    compared with each other, so a large group of copies is never listed in pairs.
+    has id and line, each at least once. Lines that meet are first compared with
+    the central one at their meeting place, the one that meets most others. In a
+    family of copies with edits that is one with few edits, so most of the family
+    joins it. Then all are compared with the central one of those that did not.
+    Only lines still apart are compared with each other.
     """
     spread = lines.select("id", F.explode(F.array(*BAND_NAMES)).alias("place")).where("place is not null")
     at_place = Window.partitionBy("place")
-    shared = stored(spread.withColumn("least", F.min("id").over(at_place)).withColumn("most", F.max("id").over(at_place))
-                    .where("least < most").drop("most"), "line-places")
-    met_texts = stored(_among(texts, shared.select("id").distinct()).dropDuplicates(["id"]).select("id", "line"), "line-texts")
-    sketches = stored(_sketches(met_texts), "line-sketches")
-    met = shared.where("id > least").select(F.col("least").alias("a_id"), F.col("id").alias("b_id")).distinct()
-    likely = (met.join(_prefixed(sketches, "a_"), "a_id").join(_prefixed(sketches, "b_"), "b_id").where(_may_be_similar("a_", "b_"))
-              .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    groups = connected_components(_similar(likely, met_texts))
-    placed = (shared.select("id", "place").join(groups, F.col("id") == F.col("node"), "left")
-              .select("id", "place", F.coalesce("component", "id").alias("component")).join(sketches, "id"))
+    shared = stored(spread.withColumn("members", F.count(F.lit(1)).over(at_place)).where("members > 1"), "line-places")
+    meets = shared.groupBy("id").agg((-F.sum("members")).alias("order"))
+    met_texts = stored(_among(texts, meets.select("id")).dropDuplicates(["id"]).select("id", "line"), "line-texts")
+    sketches = stored(_sketches(met_texts, COARSE_WORDS), "line-sketches")
+    met = stored(shared.join(meets, "id"), "line-meetings")
+
+    central = F.min(F.struct("order", "id")).over(at_place)["id"]
+    pairs = met.select(central.alias("a_id"), F.col("id").alias("b_id")).where("a_id != b_id").distinct()
+    groups = connected_components(_similar(_likely(pairs, sketches), met_texts))
+
+    # Two lines at a place have been compared, and three will be after this.
+    line = F.struct("order", "id", "component")
+    placed = _with_components(met.where("members > 2"), groups).withColumn("first", F.min(line).over(at_place))
+    second = F.min(F.when(F.col("component") != F.col("first.component"), line)).over(at_place)
+    pairs = (placed.withColumn("second", second).where("component != second.component and id != first.id")
+             .select(F.col("second.id").alias("a_id"), F.col("id").alias("b_id")).distinct())
+    groups = connected_components(groups.toDF("a", "b").unionByName(_similar(_likely(pairs, sketches), met_texts)))
+
+    placed = (_with_components(met.where("members > 3").select("id", "place"), groups)
+              .withColumn("least", F.min("component").over(at_place)).withColumn("most", F.max("component").over(at_place))
+              .where("least < most").drop("least", "most"))
     placed = stored(placed, "line-groups")
+    fine = stored(_sketches(met_texts.join(placed.select("id").distinct(), "id"), FINE_WORDS), "line-fine-sketches")
+    placed = placed.join(fine, "id")
     apart = (_prefixed(placed, "a_").join(_prefixed(placed, "b_"), (F.col("a_place") == F.col("b_place"))
-                                          & (F.col("a_component") < F.col("b_component")) & _may_be_similar("a_", "b_"))
+                                          & (F.col("a_component") < F.col("b_component")) & _may_be_similar("a_", "b_", FINE_WORDS))
              .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_similar(apart, met_texts))
-    return connected_components(links)
+    return connected_components(groups.toDF("a", "b").unionByName(_similar(apart, met_texts)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -150,7 +161,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     keyed = _lines(docs).withColumn("id", F.xxhash64("line"))
     lines = stored(with_bands(keyed).drop("line"), "lines")
-    distinct = lines.where(F.coalesce("whole0", "sampled0").isNotNull()).groupBy("id").agg(*(F.min(b).alias(b) for b in BAND_NAMES))
+    distinct = lines.where(F.col(BAND_NAMES[0]).isNotNull()).groupBy("id").agg(*(F.min(b).alias(b) for b in BAND_NAMES))
     linked = link_lines(distinct, _lines(docs, MIN_CHARS).select(F.xxhash64("line").alias("id"), "line"))
     place = F.struct("doc_id", "doc", "line_no")
     first = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))

@@ -53,3 +53,14 @@ def test_a_family_of_near_copies_is_grouped_like_a_full_comparison(spark):
     given = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
     found = {r["node"]: r["component"] for r in lines.link_lines(lines.with_bands(given).drop("line"), given).collect()}
     assert sum(found.get(i, i) == g for i, g in enumerate(group)) >= 0.98 * len(texts)
+
+
+def test_a_family_is_not_compared_in_all_pairs_because_of_a_few_distant_lines(spark, monkeypatch):
+    rng = random.Random(9)
+    first = " ".join("".join(rng.choices(LETTERS, k=rng.randint(2, 9))) for _ in range(40))
+    texts = [*(edited(rng, first, 0.7)[1] for _ in range(25)), first, *(edited(rng, first, 0.93)[0] for _ in range(75))]
+    compared, similar = [], lines._similar
+    monkeypatch.setattr(lines, "_similar", lambda pairs, texts: compared.append(pairs.count()) or similar(pairs, texts))
+    given = spark.createDataFrame(list(enumerate(texts)), "id long, line string")
+    lines.link_lines(lines.with_bands(given).drop("line"), given)
+    assert sum(compared) < 6 * len(texts), compared
