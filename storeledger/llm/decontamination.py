@@ -37,6 +37,8 @@ ITEM_BLOCK = 5_000
 BATCH_CHARS = 1_000_000
 #: Places that are compared at once.
 BATCH_PLACES = 65_536
+#: Places that are hashed at once: few enough for a processor's cache.
+HASHED_PLACES = 16_384
 #: Characters between starts of windows that are compared as a whole.
 CLOSE = 16
 
@@ -57,10 +59,13 @@ def _sampled(chars: np.ndarray, number: int) -> np.ndarray:
     """Hash of the sample from each place on that has enough characters after it."""
     places = max(len(chars) - SAMPLES[number][-1], 0)
     keys = np.full(places, number, np.uint64)
-    for i in SAMPLES[number]:
-        keys ^= chars[i:i + places]
-        keys *= _MIX
-        keys ^= keys >> np.uint64(31)
+    for begin in range(0, places, HASHED_PLACES):
+        part = keys[begin:begin + HASHED_PLACES]
+        for i in SAMPLES[number]:
+            part *= _MIX
+            part += chars[begin + i:begin + i + len(part)]
+        part ^= part >> np.uint64(32)
+        part *= _MIX
     return keys
 
 
